@@ -48,12 +48,18 @@ def merge_intervals(intervals: DataFrame, keys: list[str], start: str = "start_f
                     end: str = "end_frame") -> DataFrame:
     """Merge intervals per key where they overlap, nest or touch; empty ones are dropped first.
 
+    Intervals sharing a start are first reduced to the longest one, so the
+    order by start is total and both window passes see the same sequence.
     Sorted by start, an interval opens a new group when it starts after every
-    earlier interval has ended; the groups are then aggregated.
+    earlier interval has ended; the groups are then aggregated.  Every step
+    is keyed by ``keys``, so input partitioned on a prefix of them is not
+    shuffled again.
     """
-    w = Window.partitionBy(*keys).orderBy(start, end)
+    w = Window.partitionBy(*keys).orderBy(start)
     prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opened = intervals.where(F.col(start) < F.col(end)).select(
+    by_start = (intervals.where(F.col(start) < F.col(end))
+                .groupBy(*keys, start).agg(F.max(end).alias(end)))
+    opened = by_start.select(
         *keys, start, end,
         F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0).alias("_opens"))
     grouped = opened.withColumn(

@@ -79,15 +79,18 @@ spells AS (
   WHERE s.present AND NOT coalesce(s.prev_present, false)
 )"""
 
-MERGED = """nonempty AS (SELECT * FROM spells WHERE start_frame < end_frame),
+MERGED = """nonempty AS (
+  SELECT battle_id, side, actor_id, start_frame, max(end_frame) AS end_frame
+  FROM spells WHERE start_frame < end_frame GROUP BY ALL
+),
 prev_ends AS (
-  SELECT *, max(end_frame) OVER (PARTITION BY battle_id, side, actor_id ORDER BY start_frame, end_frame
+  SELECT *, max(end_frame) OVER (PARTITION BY battle_id, side, actor_id ORDER BY start_frame
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
   FROM nonempty
 ),
 grouped AS (
   SELECT *, sum(CASE WHEN prev_end IS NULL OR start_frame > prev_end THEN 1 ELSE 0 END) OVER (
-           PARTITION BY battle_id, side, actor_id ORDER BY start_frame, end_frame
+           PARTITION BY battle_id, side, actor_id ORDER BY start_frame
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
   FROM prev_ends
 ),
