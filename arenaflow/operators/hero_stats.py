@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from arenaflow.functions.effects import DISABLING_EFFECTS, effect_ids
 from arenaflow.functions.formatting import exact_sum, rate, two_decimals
 from arenaflow.operators.attribution import HERO_KEY
+from arenaflow.operators.joins import broadcast_if_small
 
 # Hero state value meaning dead.
 DEAD_STATE = 4
@@ -95,9 +96,10 @@ def with_skill(damage_events: DataFrame, skill_dim: DataFrame) -> DataFrame:
     """Adds ``skill_id`` and ``skill_slot`` through the damage id; unknown ids give nulls.
 
     The dimension is one row per damage id of the game's skill set (a fixed
-    few hundred rows), so it is broadcast and the event side is not shuffled.
+    few hundred rows), so it is broadcast (after a size check) and the event
+    side is not shuffled.
     """
-    dim = F.broadcast(skill_dim.select("damage_id", "skill_id"))
+    dim = broadcast_if_small(skill_dim.select("damage_id", "skill_id"))
     return (damage_events.join(dim, "damage_id", "left")
             .withColumn("skill_slot", skill_slot(F.col("skill_id"))))
 
@@ -178,3 +180,111 @@ def skill_slot_pivot(damage_events: DataFrame, cast_events: DataFrame, skill_dim
             .select(*HERO_KEY, *slot_rate_columns(F.col("last_frame")),
                     *[c for c in pivot.columns if c not in HERO_KEY])
             .select(*HERO_KEY, *pivot_column_order()))
+
+
+# --- the whole per-hero statistics row -------------------------------------------------
+
+# Event logs summed into the hero totals: (log, amount column of its event record, total name).
+HERO_TOTALS = (("damage_log", "damage", "accum_damage"),
+               ("take_damage_log", "take_damage", "accum_take_damage"),
+               ("heal_log", "heal", "accum_heal"),
+               ("energy_log", "energy_recovery", "accum_energy_recovery"))
+
+
+def frame_stats(hero_frames: DataFrame) -> DataFrame:
+    """Final state and fight time per hero from one pass over its ordered frames.
+
+    ``last_frame, last_hp, last_is_dead, max_max_hp, invalid_fight_time,
+    valid_fight_time``.  The window and the aggregate share the hero key, so
+    frames partitioned by battle are not shuffled again.
+    """
+    last = F.max_by(F.struct("frame", "hp", "state"), F.struct("frame", "seq"))
+    return (with_disabled_span(hero_frames)
+            .groupBy(*HERO_KEY)
+            .agg(last.alias("_last"), F.max("max_hp").alias("max_max_hp"),
+                 F.sum("disabled_span").cast("bigint").alias("invalid_fight_time"))
+            .select(*HERO_KEY,
+                    F.col("_last.frame").alias("last_frame"),
+                    F.col("_last.hp").alias("last_hp"),
+                    (F.col("_last.state") == DEAD_STATE).alias("last_is_dead"),
+                    "max_max_hp", "invalid_fight_time",
+                    (F.col("_last.frame") - F.col("invalid_fight_time")).cast("bigint").alias("valid_fight_time")))
+
+
+def tagged_events(events: dict[str, DataFrame], skill_dim: DataFrame) -> DataFrame:
+    """The five attributed logs as one narrow table: ``HERO_KEY, kind, amount, counts, skill_slot``.
+
+    ``counts`` marks rows that enter the hero's damage total (positive hits);
+    ``skill_slot`` is set for damage of a known skill and for casts.
+    """
+    parts = []
+    for kind, amount, _ in HERO_TOTALS:
+        ev = events[kind]
+        if kind == "damage_log":
+            ev = with_skill(ev, skill_dim)
+            counts = damage_qualifies()
+            slot = F.when(F.col("skill_id").isNotNull(), F.col("skill_slot"))
+        else:
+            counts = F.lit(True)
+            slot = F.lit(None).cast("int")
+        parts.append(ev.select(*HERO_KEY, F.lit(kind).alias("kind"), F.col(amount).cast("double").alias("amount"),
+                               counts.alias("counts"), slot.alias("skill_slot")))
+    casts = events["cast_log"].select(*HERO_KEY, skill_id_from_text(F.col("skill_id")).alias("_skill"))
+    parts.append(casts.where(F.col("_skill").isNotNull()).select(
+        *HERO_KEY, F.lit("cast_log").alias("kind"), F.lit(None).cast("double").alias("amount"),
+        F.lit(True).alias("counts"), skill_slot(F.col("_skill")).alias("skill_slot")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def event_stats(tagged: DataFrame) -> DataFrame:
+    """Per hero: the four totals and the 33 skill slot counters, in one aggregate.
+
+    Partial aggregation runs before the shuffle on the hero key, so only a
+    few rows per hero and map task cross the network.
+    """
+    kind = F.col("kind")
+    totals = [exact_sum(F.when((kind == log) & F.col("counts"), F.col("amount"))).alias(name)
+              for log, _, name in HERO_TOTALS]
+    slots = slot_columns(F.col("skill_slot"), kind == "cast_log",
+                         (kind == "damage_log") & F.col("counts") & F.col("skill_slot").isNotNull(),
+                         F.col("amount"))
+    return tagged.groupBy(*HERO_KEY).agg(*totals, *slots)
+
+
+def total_rate_columns(name: str, total: str) -> list[Column]:
+    """``<name>_persec`` over the hero's whole seconds and ``valid_<name>_persec`` over its valid seconds."""
+    return [two_decimals(rate(F.col(total), F.col("last_frame"))).alias(f"{name}_persec"),
+            two_decimals(rate(F.col(total), F.col("valid_fight_time"))).alias(f"valid_{name}_persec")]
+
+
+def hero_stats_columns() -> list[str]:
+    cols = ["battle_id", "side", "actor_id", "last_is_dead", "max_max_hp", "last_hp", "last_hp_rate",
+            "last_frame", "valid_fight_time", "invalid_fight_time"]
+    for _, _, total in HERO_TOTALS:
+        name = total[len("accum_"):]
+        cols += [total, f"{name}_persec", f"valid_{name}_persec"]
+    return cols + pivot_column_order()
+
+
+def battle_hero_stats(roster: DataFrame, hero_frames: DataFrame, events: dict[str, DataFrame],
+                      skill_dim: DataFrame) -> DataFrame:
+    """One statistics row per occupied lineup slot (a hero fielded twice gets two equal rows).
+
+    Final state, disabled and valid fight time, the four totals with their
+    rates over whole and valid seconds, and skill slots 0-10.  A hero with no
+    frames keeps its totals, and its rates are null.
+    """
+    fs = frame_stats(hero_frames)
+    es = event_stats(tagged_events(events, skill_dim))
+    stats = fs.join(es, HERO_KEY, "full")
+    rates = [two_decimals(F.try_divide(F.col("last_hp"), F.col("max_max_hp"))).alias("last_hp_rate")]
+    for _, _, total in HERO_TOTALS:
+        rates += total_rate_columns(total[len("accum_"):], total)
+    rates += slot_rate_columns(F.col("last_frame"))
+    return (roster.select(*HERO_KEY)
+            .join(stats, HERO_KEY, "left")
+            .select("*", *rates)
+            .select(*hero_stats_columns()))

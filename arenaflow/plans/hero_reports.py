@@ -247,30 +247,43 @@ def skill_slot_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hs.skill_slot_pivot(events(t, "damage_log"), events(t, "cast_log"), t.skill_dim, last)
 
 
-def _pivot_sql() -> str:
+def _slot_sums() -> str:
     cols = []
     for n in hs.SKILL_SLOTS:
         cols += [
             f"sum(CASE WHEN slot = {n} THEN cast_count END) AS skill{n}_cast_count",
             f"sum(CASE WHEN slot = {n} THEN skill_damage END) AS skill{n}_accum_damage",
             f"sum(CASE WHEN slot = {n} THEN hit_count END) AS skill{n}_damage_cast_count"]
-    outer = []
-    for n in hs.SKILL_SLOTS:
-        outer += [f"p.skill{n}_cast_count", f"p.skill{n}_accum_damage", f"p.skill{n}_damage_cast_count",
-                  f"CASE WHEN p.skill{n}_accum_damage <> 0 AND f.last_frame // 30 <> 0 "
-                  f"THEN printf('%.2f', p.skill{n}_accum_damage / (f.last_frame // 30)) END AS skill{n}_damage_persec"]
-    return with_ctes(ROSTER, HERO_FRAMES, owned_log("damage_log", "ev"), _CASTS, _HITS, """per_skill AS (
+    return ",\n    ".join(cols)
+
+
+# Per hero and skill, then per hero and slot 0-10 (needs ev, casts and hits).
+_SLOT_PIVOT = """per_skill AS (
   SELECT battle_id, side, actor_id, skill_id, NULL::BIGINT AS cast_count, sum(damage::DECIMAL(38,10))::DOUBLE AS skill_damage,
          count(*) AS hit_count
   FROM hits GROUP BY battle_id, side, actor_id, skill_id
   UNION ALL
   SELECT battle_id, side, actor_id, skill_id, count(*), NULL, NULL FROM casts GROUP BY ALL
-)""", """slot_pivot AS (
-  SELECT battle_id, side, actor_id, """ + ",\n    ".join(cols) + """
+),
+slot_pivot AS (
+  SELECT battle_id, side, actor_id, """ + _slot_sums() + """
   FROM (SELECT *, skill_id % 100 AS slot FROM per_skill) GROUP BY battle_id, side, actor_id
-)""", """last_frames AS (
+)"""
+
+
+def _slot_outer(p: str, f: str) -> list[str]:
+    outer = []
+    for n in hs.SKILL_SLOTS:
+        outer += [f"{p}.skill{n}_cast_count", f"{p}.skill{n}_accum_damage", f"{p}.skill{n}_damage_cast_count",
+                  f"CASE WHEN {p}.skill{n}_accum_damage <> 0 AND {f}.last_frame // 30 <> 0 "
+                  f"THEN printf('%.2f', {p}.skill{n}_accum_damage / ({f}.last_frame // 30)) END AS skill{n}_damage_persec"]
+    return outer
+
+
+def _pivot_sql() -> str:
+    return with_ctes(ROSTER, HERO_FRAMES, owned_log("damage_log", "ev"), _CASTS, _HITS, _SLOT_PIVOT, """last_frames AS (
   SELECT battle_id, side, actor_id, arg_max(frame, (frame, seq)) AS last_frame FROM hero_frames GROUP BY ALL
-)""", body="SELECT p.battle_id, p.side, p.actor_id, " + ", ".join(outer) + """
+)""", body="SELECT p.battle_id, p.side, p.actor_id, " + ", ".join(_slot_outer("p", "f")) + """
 FROM slot_pivot p LEFT JOIN last_frames f USING (battle_id, side, actor_id)""")
 
 
@@ -291,3 +304,69 @@ SELECT h.battle_id, h.side, h.actor_id, h.last_frame,
 FROM (SELECT battle_id, side, actor_id, max(frame) AS last_frame FROM hero_frames GROUP BY ALL) h
 LEFT JOIN (SELECT battle_id, side, actor_id, sum(end_frame - start_frame) AS invalid FROM merged GROUP BY ALL) m
   USING (battle_id, side, actor_id)""")
+
+
+# --- the whole statistics row ---------------------------------------------------------
+
+def battle_hero_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One statistics row per occupied lineup slot: final state, fight time, totals, rates and skill slots.
+
+    Frames and logs are each hash-partitioned on ``battle_id`` once; replay
+    removal, attribution, the hero windows and the per-hero aggregates all
+    reuse that partitioning.
+    """
+    t = Tables(spark, tables_dir)
+    logs = {k: events(t, k, per_battle=True) for k in EVENT_LOGS}
+    return hs.battle_hero_stats(attr.decode_roster(t.battles), hero_frames(t, per_battle=True), logs, t.skill_dim)
+
+
+def _rate_sql(total: str, frames: str, alias: str) -> str:
+    return (f"CASE WHEN {frames} // 30 <> 0 THEN printf('%.2f', trunc({total})::BIGINT / ({frames} // 30)) END"
+            f" AS {alias}")
+
+
+def _hero_stats_sql() -> str:
+    totals, rates = [], []
+    for log, amount, total in hs.HERO_TOTALS:
+        cond = "kind = '%s'" % log + (" AND amount > 0 AND is_hit" if log == "damage_log" else "")
+        totals.append(f"sum(CASE WHEN {cond} THEN amount::DECIMAL(38,10) END)::DOUBLE AS {total}")
+        name = total[len("accum_"):]
+        rates += [f"t.{total}", _rate_sql(f"t.{total}", "f.last_frame", f"{name}_persec"),
+                  _rate_sql(f"t.{total}", "f.valid_fight_time", f"valid_{name}_persec")]
+    amounts = "\n  UNION ALL\n".join(
+        f"  SELECT battle_id, side, actor_id, '{log}' AS kind, "
+        f"{'damage' if log in ('damage_log', 'take_damage_log') else amount} AS amount, "
+        f"{'is_hit' if log == 'damage_log' else 'NULL::BOOLEAN'} AS is_hit FROM {log}_ev"
+        for log, amount, _ in hs.HERO_TOTALS)
+    owned = [owned_log(log, f"{log}_ev") for log, _, _ in hs.HERO_TOTALS]
+    return with_ctes(ROSTER, HERO_FRAMES, HERO_FRAME_IDS, SPELLS, MERGED, *owned,
+                     owned_log("damage_log", "ev"), _CASTS, _HITS, _SLOT_PIVOT, """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY battle_id, side, actor_id ORDER BY frame DESC, seq DESC) AS rn,
+         max(max_hp) OVER (PARTITION BY battle_id, side, actor_id) AS max_max_hp
+  FROM hero_frames
+),
+fin AS (
+  SELECT r.battle_id, r.side, r.actor_id, r.frame AS last_frame, r.hp AS last_hp, r.state = 4 AS last_is_dead,
+         r.max_max_hp, CAST(coalesce(m.invalid, 0) AS BIGINT) AS invalid_fight_time,
+         CAST(r.frame - coalesce(m.invalid, 0) AS BIGINT) AS valid_fight_time
+  FROM ranked r
+  LEFT JOIN (SELECT battle_id, side, actor_id, sum(end_frame - start_frame) AS invalid FROM merged GROUP BY ALL) m
+    USING (battle_id, side, actor_id)
+  WHERE r.rn = 1
+),
+tot AS (
+  SELECT battle_id, side, actor_id, """ + ",\n         ".join(totals) + """
+  FROM (
+""" + amounts + """
+  ) GROUP BY battle_id, side, actor_id
+)""", body="""SELECT r.battle_id, r.side, r.actor_id, f.last_is_dead, f.max_max_hp, f.last_hp,
+       CASE WHEN f.max_max_hp <> 0 THEN printf('%.2f', f.last_hp / f.max_max_hp) END AS last_hp_rate,
+       f.last_frame, f.valid_fight_time, f.invalid_fight_time,
+       """ + ",\n       ".join(rates) + ",\n       " + ",\n       ".join(_slot_outer("p", "f")) + """
+FROM roster r
+LEFT JOIN fin f ON f.battle_id = r.battle_id AND f.side = r.side AND f.actor_id = r.actor_id
+LEFT JOIN tot t ON t.battle_id = r.battle_id AND t.side = r.side AND t.actor_id = r.actor_id
+LEFT JOIN slot_pivot p ON p.battle_id = r.battle_id AND p.side = r.side AND p.actor_id = r.actor_id""")
+
+
+BATTLE_HERO_STATS_SQL = _hero_stats_sql()
