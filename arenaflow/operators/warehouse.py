@@ -46,7 +46,7 @@ def battle_key(df: DataFrame) -> Column:
 
 
 def battle_records(battles: DataFrame) -> DataFrame:
-    """Battle summaries as topic records: ``topic, key, value, battle_gra_id``.
+    """Battle summaries as topic records: ``topic, key, value, battle_gra_id, battle_id``.
 
     The value is JSON with every field present; ``result`` and
     ``last_frame`` are integers and everything else text, with wire defaults
@@ -65,7 +65,7 @@ def battle_records(battles: DataFrame) -> DataFrame:
               *[F.coalesce(heroes[i].cast("string"), F.lit("")).alias(f"fightActor{i + 1}") for i in range(10)]]
     return battles.select(
         F.lit(f"{TOPIC_PREFIX}_Battle").alias("topic"), F.lit(None).cast("string").alias("key"),
-        F.to_json(F.struct(*fields)).alias("value"), battle_key(battles).alias("battle_gra_id"))
+        F.to_json(F.struct(*fields)).alias("value"), battle_key(battles).alias("battle_gra_id"), "battle_id")
 
 
 def write_topic_records(records: DataFrame, path: str | None = None,
