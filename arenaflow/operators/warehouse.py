@@ -92,15 +92,18 @@ def parse_json_text(lines: DataFrame, fields: list[str], value: str = "value") -
     return F.from_json(F.col(value), schema, {"mode": "PERMISSIVE"})
 
 
-def shred_battle_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Landed battle JSON lines as typed rows of the battle table; a malformed line gives nulls."""
+def shred_battle_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landed battle JSON lines as typed rows of the battle table; a malformed line gives nulls.
+
+    Columns named in ``keep`` are carried through after the table columns.
+    """
     rec = parse_json_text(lines, BATTLE_JSON_FIELDS, value)
     date = run_date(F.col("_r.logtime").try_cast("bigint"))
     parts = date_parts(date)
-    return lines.select(rec.alias("_r")).select(
+    return lines.select(rec.alias("_r"), *keep).select(
         "_r.battle_gra_id", "_r.nm_version", "_r.list_version", "_r.left_id", "_r.right_id",
         int_text(F.col("_r.result")).alias("result"), int_text(F.col("_r.last_frame")).alias("last_frame"),
-        "_r.last_time", "_r.execute_time", "_r.proc_version", *parts)
+        "_r.last_time", "_r.execute_time", "_r.proc_version", *parts, *keep)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -111,11 +114,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
                    partition_cols: list[str]) -> None:
-    """Declare the table over ``path`` once and attach every partition found there.
+    """Declare the partitioned table over ``path`` once and attach every partition found there.
 
     Both steps are idempotent, so a reload may run them again.
     """
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_cols)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+              f"PARTITIONED BY ({parts}) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
