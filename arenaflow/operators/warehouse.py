@@ -139,25 +139,85 @@ LEGACY_BATTLE_FIELDS = [("nm_version", T.StringType()), ("list_version", T.Strin
                         ("right_id", T.StringType()), ("random_seed", T.IntegerType()),
                         ("result", T.IntegerType()), ("last_time", T.DoubleType())]
 
-# Damage fields of the legacy layout; None marks fields the log does not carry (written as '').
-LEGACY_DAMAGE_FIELDS = [("frame", T.IntegerType()), ("source_pos", T.IntegerType()),
-                        ("target_pos", T.IntegerType()), ("time", T.DoubleType()), ("damage", T.DoubleType()),
-                        ("damage_type", T.IntegerType()), ("damageSource", None), ("damageStatus", None),
-                        ("buffReduce", None), ("damage_id", T.LongType()), ("is_crit", T.BooleanType()),
-                        ("is_hit", T.BooleanType()), ("is_killed", T.BooleanType()), ("linkReduce", None),
+# Fields of each legacy layout after the battle fields: (name, type).  A name that is a column of
+# the log is written from it; a type of None marks a field the log does not carry (written as '').
+_I, _L, _D, _S, _B = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
+LEGACY_DAMAGE_FIELDS = [("frame", _I), ("source_pos", _I), ("target_pos", _I), ("time", _D), ("damage", _D),
+                        ("damage_type", _I), ("damageSource", None), ("damageStatus", None),
+                        ("buffReduce", None), ("damage_id", _L), ("is_crit", _B),
+                        ("is_hit", _B), ("is_killed", _B), ("linkReduce", None),
                         ("shieldReduce", None), ("sourceId", None), ("targetId", None),
-                        ("source_actor_type", T.IntegerType()), ("target_actor_type", T.IntegerType())]
+                        ("source_actor_type", _I), ("target_actor_type", _I)]
+LEGACY_TAKE_DAMAGE_FIELDS = [("frame", _I), ("source_pos", _I), ("target_pos", _I), ("time", _D), ("damage", _D),
+                             ("damage_type", _I), ("damage_status", _I), ("is_interrupt", _B),
+                             ("sourceActorType", None), ("targetActorType", None)]
+LEGACY_HEAL_FIELDS = [("frame", _I), ("source_pos", _I), ("target_pos", _I), ("time", _D), ("heal", _D),
+                      ("skill_id", _S), ("heal_type", _I), ("sourceActorType", None), ("targetActorType", None)]
+LEGACY_ENERGY_FIELDS = [("frame", _I), ("source_pos", _I), ("energy_recovery_type", _I), ("energy_recovery", _D),
+                        ("skill_id", _S), ("target_pos", _I), ("targetId", None), ("time", _D),
+                        ("sourceActorType", None), ("targetActorType", None)]
+LEGACY_CAST_FIELDS = [("frame", _I), ("source_pos", _I), ("target_pos", _I), ("time", _D), ("skill_id", _S),
+                      ("is_base_attack", _B), ("is_manual", _B), ("sourceActorType", None),
+                      ("targetActorType", None)]
+
+# The 61 frame-state fields of the legacy frame layout, in order, and the frame_log column of each
+# field the stored frames carry; the other fields are written as ''.
+LEGACY_FRAME_NAMES = (
+    "frame AD ADMultiplier ADReduction AD_IMMUNE APMultiplier APReduction AP_IMMUNE AntiCrit AntiDamage "
+    "Aspd Combat Crit CritDamage DamageAbsorbRate DamageMultiplier DamageReduction Def DefBreak Elements "
+    "Flee HP HPRegeneration Hast HealRate Hit Insight LifeSteal MP MPReductionRate MPRegeneration MaxHP "
+    "Mdef MdefBreak PerfectDodge S1Level S2Level SkillDamageEnhancement SkillDamageReduction SkinID Speed "
+    "TakeHealRate TakeMPRate Toughness display_script_name isCopyActor wuxing BuffEffects Buffs CardName "
+    "Direction FightActorId Pos1 Pos2 Side State ViperCount ActorType Id shield Pos").split()
+LEGACY_FRAME_COLUMNS = {
+    "frame": ("frame", _I), "AD": ("ad", _D), "ADReduction": ("ad_reduction", _D),
+    "APReduction": ("ap_reduction", _D), "Aspd": ("aspd", _D), "Crit": ("crit", _D), "HP": ("hp", _D),
+    "HPRegeneration": ("hp_regeneration", _D), "Hast": ("hast", _D), "MP": ("mp", _D),
+    "MPRegeneration": ("mp_regeneration", _D), "MaxHP": ("max_hp", _D), "TakeHealRate": ("take_heal_rate", _D),
+    "BuffEffects": ("buff_effects", _S), "Buffs": ("buffs", _S), "FightActorId": ("actor_id", _L),
+    "Side": ("side", _I), "State": ("state", _I), "ActorType": ("actor_type", _I), "shield": ("shield", _I)}
+LEGACY_FRAME_FIELDS = [LEGACY_FRAME_COLUMNS.get(n, (n, None)) for n in LEGACY_FRAME_NAMES]
+
+# Layout of each log written with the battle fields in front.
+LEGACY_LAYOUTS = {"damage_log": LEGACY_DAMAGE_FIELDS, "take_damage_log": LEGACY_TAKE_DAMAGE_FIELDS,
+                  "heal_log": LEGACY_HEAL_FIELDS, "energy_log": LEGACY_ENERGY_FIELDS,
+                  "cast_log": LEGACY_CAST_FIELDS, "frame_log": LEGACY_FRAME_FIELDS}
+
+# Outcome logs: pair fields, then (for Success only) the battle lengths and the time used.
+LEGACY_OUTCOME_FIELDS = [("nm_version", _S), ("list_version", _S), ("proc_version", _S), ("left_id", _S),
+                         ("left_id_end", _S), ("right_id", _S), ("right_id_end", _S),
+                         ("random_seed_start", _I), ("random_seed_end", _I)]
+LEGACY_SUCCESS_FIELDS = LEGACY_OUTCOME_FIELDS + [("use_frame", _S), ("use_time", _D)]
+
+
+def _field_text(c: str, t: T.DataType | None) -> Column:
+    return F.lit("") if t is None else F.coalesce(text_value(F.col(c), t), F.lit(""))
+
+
+def delimited_lines(rows: DataFrame, battles: DataFrame, fields: list) -> DataFrame:
+    """``battle_id, seq, nm_version, line``: rows of a log in its legacy layout, battle fields first."""
+    b = battles.select("battle_id", *[F.col(c).alias(f"_b_{c}") for c, _ in LEGACY_BATTLE_FIELDS])
+    joined = rows.join(b, "battle_id", "inner")
+    parts = ([_field_text(f"_b_{c}", t) for c, t in LEGACY_BATTLE_FIELDS]
+             + [_field_text(c, t) for c, t in fields])
+    return joined.select("battle_id", "seq", F.col("_b_nm_version").alias("nm_version"),
+                         F.concat_ws(LEGACY_SEPARATOR, *parts).alias("line"))
 
 
 def delimited_damage_lines(damage_events: DataFrame, battles: DataFrame) -> DataFrame:
     """``battle_id, seq, nm_version, line``: damage events in the 27-field legacy layout."""
-    b = battles.select("battle_id", *[F.col(c).alias(f"_b_{c}") for c, _ in LEGACY_BATTLE_FIELDS])
-    rows = damage_events.join(b, "battle_id", "inner")
-    parts = ([F.coalesce(text_value(F.col(f"_b_{c}"), t), F.lit("")) for c, t in LEGACY_BATTLE_FIELDS]
-             + [F.lit("") if t is None else F.coalesce(text_value(F.col(c), t), F.lit(""))
-                for c, t in LEGACY_DAMAGE_FIELDS])
-    return rows.select("battle_id", "seq", F.col("_b_nm_version").alias("nm_version"),
-                       F.concat_ws(LEGACY_SEPARATOR, *parts).alias("line"))
+    return delimited_lines(damage_events, battles, LEGACY_DAMAGE_FIELDS)
+
+
+def outcome_lines(outcomes: DataFrame, success: bool) -> DataFrame:
+    """``task_id, seq, nm_version, line``: pair outcomes in the error (9) or Success (11) layout.
+
+    The legacy range fields hold one lineup each, so a range's start and end are the same lineup.
+    """
+    fields = LEGACY_SUCCESS_FIELDS if success else LEGACY_OUTCOME_FIELDS
+    rows = outcomes.withColumn("left_id_end", F.col("left_id")).withColumn("right_id_end", F.col("right_id"))
+    return rows.select("task_id", F.lit(0).alias("seq"), F.col("nm_version"),
+                       F.concat_ws(LEGACY_SEPARATOR, *[_field_text(c, t) for c, t in fields]).alias("line"))
 
 
 def write_delimited(lines: DataFrame, path: str) -> None:
@@ -179,23 +239,26 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return F.when(field != "", field)
 
 
-def ingest_delimited(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Typed legacy damage rows and the quarantined lines (wrong field count).
+def read_delimited(spark: SparkSession, path: str, fields: list) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined lines (wrong field count) of a delimited log partitioned by ``nm_version``.
 
-    ``seq`` numbers each battle's lines in the order they were read: file by
-    file, and line by line within a file, as a text scan returns them.
+    ``fields`` is the whole layout.  Each row carries ``_pos``, increasing in
+    read order: file by file, and line by line within a file, as a text scan
+    returns them.  Empty or unparsable fields are null.
     """
-    raw = (spark.read.text(path)
+    raw = (spark.read.schema("value string, nm_version string").text(path)
            .select("value", "nm_version", F.col("_metadata.file_path").alias("file_path"),
                    F.monotonically_increasing_id().alias("_pos")))
-    fields = F.split("value", LEGACY_SEPARATOR, -1)
-    n_fields = len(LEGACY_BATTLE_FIELDS) + len(LEGACY_DAMAGE_FIELDS)
-    good = raw.where(F.size(fields) == n_fields)
-    bad = raw.where(F.size(fields) != n_fields).select("file_path", F.col("value").alias("line"),
-                                                       F.lit("field_count").alias("reason"))
-    names = [c for c, _ in LEGACY_BATTLE_FIELDS] + [c for c, _ in LEGACY_DAMAGE_FIELDS]
-    types = [t for _, t in LEGACY_BATTLE_FIELDS] + [t for _, t in LEGACY_DAMAGE_FIELDS]
+    parts = F.split("value", LEGACY_SEPARATOR, -1)
+    good = raw.where(F.size(parts) == len(fields))
+    bad = raw.where(F.size(parts) != len(fields)).select("file_path", F.col("value").alias("line"),
+                                                         F.lit("field_count").alias("reason"))
     typed = good.select(
         F.col("nm_version").alias("_partition"), "_pos",
-        *[_typed(fields[i], t).alias(c) for i, (c, t) in enumerate(zip(names, types)) if t is not None])
+        *[_typed(parts[i], t).alias(c) for i, (c, t) in enumerate(fields) if t is not None])
     return typed, bad
+
+
+def ingest_delimited(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed legacy damage rows and the quarantined lines (wrong field count)."""
+    return read_delimited(spark, path, LEGACY_BATTLE_FIELDS + LEGACY_DAMAGE_FIELDS)
