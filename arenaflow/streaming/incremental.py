@@ -61,7 +61,12 @@ def start_recompute_stream(stream: DataFrame, keys: list[str], compute: Callable
     spark = stream.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        recompute_batch(spark, batch, batch_id, store, keys, compute)
+        # The micro-batch is read twice (landing, touched keys); keep it instead of rescanning the source.
+        batch = batch.persist()
+        try:
+            recompute_batch(spark, batch, batch_id, store, keys, compute)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
