@@ -121,3 +121,12 @@ def retain_recent(log: DataFrame, battles: DataFrame, outcomes: DataFrame, now:
             .join(recent_tasks(outcomes, now, minutes), "task_id", "left_semi")
             .select("battle_id"))
     return log.join(keep, "battle_id", "left_semi")
+
+
+def union_outcomes(logs: dict[str, DataFrame]) -> DataFrame:
+    """One outcome table from per-status logs, with ``status``; columns missing from a log are null."""
+    parts = [log.select(F.lit(status).alias("status"), *log.columns) for status, log in logs.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
