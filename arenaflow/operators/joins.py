@@ -2,9 +2,11 @@
 
 A broadcast join ships the whole small side to every executor, so it is only
 safe for a side whose size is bounded.  ``broadcast_if_small`` checks the
-bound at run time with a limited count (it reads at most ``max_rows + 1``
-rows) and otherwise leaves the join to Spark's planner, which then uses a
-sort-merge join with adaptive skew splitting.
+bound at run time: it takes at most ``max_rows + 1`` rows of a zero-column
+projection (``take`` scans partitions a few at a time and stops as soon as it
+has them, so a huge table is not read through).  A side over the bound is
+left to Spark's planner, which then uses a sort-merge join with adaptive
+skew splitting.
 """
 
 from __future__ import annotations
@@ -12,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast without question: a few hundred thousand narrow rows.
-BROADCAST_MAX_ROWS = 200_000
+# Largest side broadcast without question: a hundred thousand narrow rows.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows:
         return F.broadcast(df)
     return df

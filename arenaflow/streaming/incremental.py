@@ -5,8 +5,9 @@ change point or running total after it.  So each micro-batch
 
 1. appends its rows to a landed table partitioned by ``battle_id`` block,
 2. recomputes the batch job for the keys (battles) that the micro-batch
-   touched, from all landed rows of those keys (a semi-join with the small
-   set of touched keys, pruned to their blocks), and
+   touched, from all landed rows of those keys: the scan reads only the
+   blocks of those battles (their ids are a handful of values per batch),
+   then a semi-join with the touched keys keeps their rows, and
 3. writes that result as a new version of those keys, in a folder named by
    the batch id, with the list of keys it covers.
 
@@ -45,7 +46,9 @@ def recompute_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store:
     batch.withColumn(BLOCK, block).write.mode("append").partitionBy(BLOCK).parquet(p["landed"])
     touched = batch.select(*keys).distinct().withColumn(BLOCK, block)
     touched = broadcast_if_small(touched)
-    landed = spark.read.parquet(p["landed"])
+    # The few block ids of this micro-batch prune the landed scan to their folders.
+    blocks = [r[BLOCK] for r in touched.select(BLOCK).distinct().collect()]
+    landed = spark.read.parquet(p["landed"]).where(F.col(BLOCK).isin(blocks))
     rows = landed.join(touched, [BLOCK, *keys], "left_semi").drop(BLOCK)
     version = F.lit(batch_id).cast("bigint")
     (compute(rows).withColumn(VERSION, version)
