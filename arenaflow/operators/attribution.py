@@ -38,12 +38,24 @@ def battle_rosters(battles: DataFrame) -> DataFrame:
     return battles.select("battle_id", position_heroes(F.col("left_id"), F.col("right_id")).alias("heroes"))
 
 
-def drop_replays(log: DataFrame) -> DataFrame:
+def drop_replays(log: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
     """One row per ``(battle_id, seq)``; replays are identical copies, so any one is kept."""
-    return log.dropDuplicates(EVENT_KEY)
+    return log.dropDuplicates(key)
 
 
-def attribute_events(log: DataFrame, battles: DataFrame, kind: str) -> DataFrame:
+def per_battle(rows: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
+    """Rows once each, hash-partitioned on ``battle_id``.
+
+    Replays go first: the aggregate combines copies inside each map task
+    before its shuffle, so a row delivered very many times crosses the
+    network at most once per map task.  The distinct rows are then
+    partitioned by battle, and every hero window, aggregate and join on the
+    battle or hero key downstream reuses that partitioning.
+    """
+    return drop_replays(rows, key).repartition("battle_id")
+
+
+def attribute_events(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False) -> DataFrame:
     """Events of ``kind`` with their owner's ``side`` and ``actor_id``.
 
     Events whose owner position names no hero (off the board, an empty slot,
@@ -52,7 +64,7 @@ def attribute_events(log: DataFrame, battles: DataFrame, kind: str) -> DataFrame
     """
     owner = F.col(OWNER_POSITION[kind])
     actor = hero_at(F.col("heroes"), owner)
-    return (drop_replays(log)
+    return ((log if replays_removed else drop_replays(log))
             .join(battle_rosters(battles), "battle_id", "inner")
             .withColumn("actor_id", actor)
             .where(F.col("actor_id").isNotNull())
@@ -78,9 +90,9 @@ def event_rejects(logs: dict[str, DataFrame], battles: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def exclude_summons(frames: DataFrame, battles: DataFrame) -> DataFrame:
+def exclude_summons(frames: DataFrame, battles: DataFrame, replays_removed: bool = False) -> DataFrame:
     """Frame rows of fielded heroes only: the actor must appear in either lineup (side ignored)."""
-    return (drop_replays(frames)
+    return ((frames if replays_removed else drop_replays(frames))
             .join(battle_rosters(battles), "battle_id", "inner")
             .where(F.array_contains(F.col("heroes"), F.col("actor_id")))
             .drop("heroes"))
@@ -110,9 +122,9 @@ EVENT_RECORD_COLUMNS = {
 }
 
 
-def event_records(log: DataFrame, battles: DataFrame, kind: str) -> DataFrame:
+def event_records(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False) -> DataFrame:
     """Attributed events of one log, projected to the event record of that log."""
-    return attribute_events(log, battles, kind).select(*[F.expr(c) for c in EVENT_RECORD_COLUMNS[kind]])
+    return attribute_events(log, battles, kind, replays_removed).select(*[F.expr(c) for c in EVENT_RECORD_COLUMNS[kind]])
 
 
 def battle_summary(battles: DataFrame) -> DataFrame:

@@ -40,29 +40,30 @@ def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: Dat
                      skill_dim: DataFrame) -> DataFrame:
     """``topic, key, value, battle_id`` of every output the battles' runs ask for.
 
-    ``frames`` and ``logs`` should be hash-partitioned on ``battle_id``;
-    everything downstream keeps that partitioning until records are encoded.
+    ``frames`` and ``logs`` hold each row once, hash-partitioned on
+    ``battle_id`` (:func:`attr.per_battle`); everything downstream keeps that
+    partitioning until records are encoded.
     """
     b = battles_with_switches(battles, runs)
     jp = b.where("_jp").drop("_jp", "_stats")
     st = b.where("_stats").drop("_jp", "_stats")
     out = []
-    jp_events = {k: attr.event_records(logs[k], jp, k) for k in EVENT_LOGS}
+    jp_events = {k: attr.event_records(logs[k], jp, k, replays_removed=True) for k in EVENT_LOGS}
     for kind, record in rec.EVENT_RECORDS.items():
         out.append(rec.encode_records(jp_events[kind], jp, record))
     for log, amount, total in hs.HERO_TOTALS:
         out.append(rec.encode_records(tl.running_total(jp_events[log], amount, total), jp, rec.RUNNING_RECORDS[log]))
-    change_points = tl.frame_change_points(attr.exclude_summons(frames, jp))
+    change_points = tl.frame_change_points(attr.exclude_summons(frames, jp, replays_removed=True))
     out.append(rec.encode_records(rec.change_point_rows(change_points), jp, rec.CHANGE_POINT_RECORD))
     out.append(wh.battle_records(st).select("topic", "key", "value", "battle_id"))
-    st_events = {k: attr.event_records(logs[k], st, k) for k in EVENT_LOGS}
-    stats = hs.battle_hero_stats(attr.decode_roster(st), attr.exclude_summons(frames, st), st_events, skill_dim)
+    st_events = {k: attr.event_records(logs[k], st, k, replays_removed=True) for k in EVENT_LOGS}
+    stats = hs.battle_hero_stats(attr.decode_roster(st), attr.exclude_summons(frames, st, replays_removed=True), st_events, skill_dim)
     out.append(rec.encode_records(stats, st, rec.HERO_RECORD))
     return reduce(DataFrame.unionByName, out)
 
 
 def _partitioned_inputs(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    return t.frame_log.repartition("battle_id"), {k: t.log(k).repartition("battle_id") for k in EVENT_LOGS}
+    return attr.per_battle(t.frame_log), {k: attr.per_battle(t.log(k)) for k in EVENT_LOGS}
 
 
 def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +79,9 @@ def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hero_stat_records(t: Tables) -> DataFrame:
     """Per-hero statistics of every battle as BattleHero topic records."""
     frames, logs = _partitioned_inputs(t)
-    ev = {k: attr.event_records(logs[k], t.battles, k) for k in EVENT_LOGS}
-    stats = hs.battle_hero_stats(attr.decode_roster(t.battles), attr.exclude_summons(frames, t.battles), ev,
+    ev = {k: attr.event_records(logs[k], t.battles, k, replays_removed=True) for k in EVENT_LOGS}
+    stats = hs.battle_hero_stats(attr.decode_roster(t.battles),
+                                 attr.exclude_summons(frames, t.battles, replays_removed=True), ev,
                                  t.skill_dim)
     return rec.encode_records(stats, t.battles, rec.HERO_RECORD)
 

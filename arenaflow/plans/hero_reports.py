@@ -18,20 +18,20 @@ from arenaflow.sources.tables import EVENT_LOGS, Tables
 def hero_frames(t: Tables, per_battle: bool = False) -> DataFrame:
     """Frame rows of fielded heroes, replays removed.
 
-    With ``per_battle`` the rows are first hash-partitioned on ``battle_id``:
-    that one shuffle then serves the replay removal, the roster join and every
-    hero window downstream.
+    With ``per_battle`` the distinct rows are hash-partitioned on
+    ``battle_id`` (see :func:`attr.per_battle`); the roster join and every
+    hero window downstream reuse that partitioning.
     """
-    frames = t.frame_log.repartition("battle_id") if per_battle else t.frame_log
-    return attr.exclude_summons(frames, t.battles)
+    if per_battle:
+        return attr.exclude_summons(attr.per_battle(t.frame_log), t.battles, replays_removed=True)
+    return attr.exclude_summons(t.frame_log, t.battles)
 
 
 def events(t: Tables, kind: str, per_battle: bool = False) -> DataFrame:
     """Attributed event records of one log (see :func:`attr.event_records`)."""
-    log = t.log(kind)
     if per_battle:
-        log = log.repartition("battle_id")
-    return attr.event_records(log, t.battles, kind)
+        return attr.event_records(attr.per_battle(t.log(kind)), t.battles, kind, replays_removed=True)
+    return attr.event_records(t.log(kind), t.battles, kind)
 
 
 # --- rosters and attribution ---------------------------------------------------------

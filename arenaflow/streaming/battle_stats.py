@@ -21,11 +21,12 @@ def trace_outputs(traces: DataFrame, skill_dim: DataFrame) -> dict[str, DataFram
     """``battle_summary`` and ``battle_hero_stats`` of the battles in ``traces``."""
     parts = explode_battle_trace(traces)
     battles = parts["battles"]
-    frames = parts["frame_log"].repartition("battle_id")
-    logs = {k: attr.event_records(parts[k].repartition("battle_id"), battles, k) for k in EVENT_LOGS}
+    frames = attr.per_battle(parts["frame_log"])
+    logs = {k: attr.event_records(attr.per_battle(parts[k]), battles, k, replays_removed=True) for k in EVENT_LOGS}
     return {"battle_summary": attr.battle_summary(battles),
             "battle_hero_stats": hs.battle_hero_stats(attr.decode_roster(battles),
-                                                      attr.exclude_summons(frames, battles), logs, skill_dim)}
+                                                      attr.exclude_summons(frames, battles, replays_removed=True), logs,
+                                                      skill_dim)}
 
 
 def stream_battle_stats(traces: DataFrame, skill_dim: DataFrame, out: str, checkpoint: str,

@@ -28,11 +28,14 @@ def narrow_events(logs: dict[str, DataFrame]) -> DataFrame:
 
 
 def running_totals(events: DataFrame, battles: DataFrame) -> DataFrame:
-    """``kind, battle_id, seq, side, actor_id, frame, accum`` for narrow events of the four logs."""
+    """``kind, battle_id, seq, side, actor_id, frame, accum`` for narrow events of the four logs.
+
+    ``events`` must hold each ``(kind, battle_id, seq)`` once.
+    """
     parts = []
     for kind, _, _ in HERO_TOTALS:
         ev = events.where(F.col("kind") == kind).drop("kind")
-        owned = attr.attribute_events(ev, battles, kind)
+        owned = attr.attribute_events(ev, battles, kind, replays_removed=True)
         parts.append(tl.running_total(owned, "amount", "accum").select(F.lit(kind).alias("kind"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -41,7 +44,7 @@ def stream_running_totals(logs: dict[str, DataFrame], battles: DataFrame, store:
                           **trigger) -> StreamingQuery:
     """Keep every hero's four running totals up to date under ``store`` as the four log streams arrive."""
     def compute(rows: DataFrame) -> DataFrame:
-        return running_totals(rows.repartition("battle_id"), battles)
+        return running_totals(attr.per_battle(rows, ["kind", "battle_id", "seq"]), battles)
 
     return inc.start_recompute_stream(narrow_events(logs), KEYS, compute, store, checkpoint, **trigger)
 

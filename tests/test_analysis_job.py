@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from arenaflow.operators import attribution as attr
 from arenaflow.operators import records as rec
 from arenaflow.plans import analysis_jobs as aj
 from arenaflow.plans import hero_reports as hr
@@ -24,8 +25,8 @@ def _topic_counts(df):
 
 def _records(spark, runs):
     t = Tables(spark, tables_dir(DIR))
-    logs = {k: t.log(k).repartition("battle_id") for k in EVENT_LOGS}
-    return aj.analysis_records(t.frame_log.repartition("battle_id"), logs, t.battles, runs, t.skill_dim)
+    logs = {k: attr.per_battle(t.log(k)) for k in EVENT_LOGS}
+    return aj.analysis_records(attr.per_battle(t.frame_log), logs, t.battles, runs, t.skill_dim)
 
 
 def _runs(spark, jp, stats):
