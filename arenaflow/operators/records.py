@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from arenaflow.functions.wire import json_int_field, plain_double_text, text_value
+from arenaflow.functions.wire import json_int_field, plain_double_texts, text_value
 from arenaflow.operators.hero_stats import HERO_TOTALS, SKILL_SLOTS
 from arenaflow.operators.joins import broadcast_if_small
 from arenaflow.operators.warehouse import TOPIC_PREFIX, battle_key
@@ -117,8 +117,7 @@ def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list]
     doubles = [col for _, col, t in fields if t == TEXT and _is_double(joined, col)]
     double_texts = {}
     if len(doubles) > _WIDE_RECORD_DOUBLES:
-        joined = joined.withColumn("_double_texts", F.transform(
-            F.array(*[F.col(c).cast("double") for c in doubles]), plain_double_text))
+        joined = joined.withColumn("_double_texts", plain_double_texts([F.col(c) for c in doubles]))
         double_texts = {c: F.col("_double_texts")[i] for i, c in enumerate(doubles)}
     struct = F.struct(*[F.col(c) for c in COMMON_FIELDS],
                       *[_field(joined, col, t, double_texts).alias(key) for key, col, t in fields])

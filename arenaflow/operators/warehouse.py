@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from arenaflow.functions.roster import position_heroes, row_key
 from arenaflow.functions.wire import (LEGACY_SEPARATOR, bool_text, int_text, json_int_field, json_text_field,
-                                      text_value)
+                                      plain_double_texts, text_value)
 
 # Zone of the calendar dates used as partition values.
 PARTITION_ZONE = "Asia/Shanghai"
@@ -190,16 +190,29 @@ LEGACY_OUTCOME_FIELDS = [("nm_version", _S), ("list_version", _S), ("proc_versio
 LEGACY_SUCCESS_FIELDS = LEGACY_OUTCOME_FIELDS + [("use_frame", _S), ("use_time", _D)]
 
 
-def _field_text(c: str, t: T.DataType | None) -> Column:
-    return F.lit("") if t is None else F.coalesce(text_value(F.col(c), t), F.lit(""))
+# Layouts with more double fields than this convert them in one array transform.
+_WIDE_LAYOUT_DOUBLES = 4
+
+
+def _field_text(c: str, t: T.DataType | None, double_texts: dict[str, Column] | None = None) -> Column:
+    if t is None:
+        return F.lit("")
+    if double_texts and c in double_texts:
+        return F.coalesce(double_texts[c], F.lit(""))
+    return F.coalesce(text_value(F.col(c), t), F.lit(""))
 
 
 def delimited_lines(rows: DataFrame, battles: DataFrame, fields: list) -> DataFrame:
     """``battle_id, seq, nm_version, line``: rows of a log in its legacy layout, battle fields first."""
     b = battles.select("battle_id", *[F.col(c).alias(f"_b_{c}") for c, _ in LEGACY_BATTLE_FIELDS])
     joined = rows.join(b, "battle_id", "inner")
-    parts = ([_field_text(f"_b_{c}", t) for c, t in LEGACY_BATTLE_FIELDS]
-             + [_field_text(c, t) for c, t in fields])
+    layout = [(f"_b_{c}", t) for c, t in LEGACY_BATTLE_FIELDS] + list(fields)
+    doubles = [c for c, t in layout if isinstance(t, T.DoubleType)]
+    double_texts = None
+    if len(doubles) > _WIDE_LAYOUT_DOUBLES:
+        joined = joined.withColumn("_double_texts", plain_double_texts([F.col(c) for c in doubles]))
+        double_texts = {c: F.col("_double_texts")[i] for i, c in enumerate(doubles)}
+    parts = [_field_text(c, t, double_texts) for c, t in layout]
     return joined.select("battle_id", "seq", F.col("_b_nm_version").alias("nm_version"),
                          F.concat_ws(LEGACY_SEPARATOR, *parts).alias("line"))
 

@@ -251,9 +251,9 @@ def _slot_sums() -> str:
     cols = []
     for n in hs.SKILL_SLOTS:
         cols += [
-            f"sum(CASE WHEN slot = {n} THEN cast_count END) AS skill{n}_cast_count",
+            f"sum(CASE WHEN slot = {n} THEN cast_count END)::BIGINT AS skill{n}_cast_count",
             f"sum(CASE WHEN slot = {n} THEN skill_damage END) AS skill{n}_accum_damage",
-            f"sum(CASE WHEN slot = {n} THEN hit_count END) AS skill{n}_damage_cast_count"]
+            f"sum(CASE WHEN slot = {n} THEN hit_count END)::BIGINT AS skill{n}_damage_cast_count"]
     return ",\n    ".join(cols)
 
 
