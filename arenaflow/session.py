@@ -12,14 +12,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Target size of a shuffle partition after adaptive coalescing, and of a file split on read.
+PARTITION_BYTES = str(128 * 1024 * 1024)
+
+
 def build_session(app_name: str = "arenaflow", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so shuffle partitions are coalesced at run
-    time and skewed join partitions are split.  The session time zone is
-    pinned to UTC; jobs that need a calendar zone name it explicitly.
+    time to about ``PARTITION_BYTES`` each and skewed join partitions are
+    split.  On a large input, ``shuffle_partitions`` should be large enough
+    that the biggest shuffle (the frames, partitioned by battle) gives
+    partitions of that size before coalescing, e.g. input bytes / 128 MiB.
+    The session time zone is pinned to UTC; jobs that need a calendar zone
+    name it explicitly.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +37,8 @@ def build_session(app_name: str = "arenaflow", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", PARTITION_BYTES)
+               .config("spark.sql.files.maxPartitionBytes", PARTITION_BYTES)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
