@@ -9,12 +9,13 @@ from arenaflow.operators import attribution as attr
 from arenaflow.operators import timeline as tl
 from arenaflow.streaming import incremental as inc
 
-KEYS = ["battle_id"]
+# A hero's change points depend on its own rows only, so a late row recomputes one hero.
+KEYS = ["battle_id", "side", "actor_id"]
 
 
 def stream_change_points(frames: DataFrame, battles: DataFrame, store: str, checkpoint: str,
                          **trigger) -> StreamingQuery:
-    """Keep the change points of every battle with landed frame rows up to date under ``store``.
+    """Keep the change points of every hero with landed frame rows up to date under ``store``.
 
     ``frames`` is a streaming DataFrame of frame rows; ``battles`` the battle
     headers (a static table).  Read the answer with :func:`change_points`.
@@ -26,6 +27,6 @@ def stream_change_points(frames: DataFrame, battles: DataFrame, store: str, chec
 
 
 def change_points(spark, store: str) -> DataFrame:
-    """The current change points of every battle seen so far."""
+    """The current change points of every hero seen so far."""
     out = inc.final_result(spark, store, KEYS)
     return out.select("battle_id", "seq", "side", "actor_id", "frame", "changed", *tl.TRACKED_FIELDS)

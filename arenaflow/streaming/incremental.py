@@ -40,7 +40,10 @@ def _paths(store: str) -> dict[str, str]:
 
 def recompute_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, keys: list[str],
                     compute: Callable[[DataFrame], DataFrame]) -> None:
-    """Land one micro-batch and write the recomputed version of the keys it touched."""
+    """Land one micro-batch and write the recomputed version of the keys it touched.
+
+    ``keys`` must start with ``battle_id`` (it places rows in landed blocks).
+    """
     p = _paths(store)
     block = (F.col("battle_id") / F.lit(BLOCK_SIZE)).cast("bigint")
     batch.withColumn(BLOCK, block).write.mode("append").partitionBy(BLOCK).parquet(p["landed"])
