@@ -124,7 +124,8 @@ EVENT_RECORD_COLUMNS = {
 
 def event_records(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False) -> DataFrame:
     """Attributed events of one log, projected to the event record of that log."""
-    return attribute_events(log, battles, kind, replays_removed).select(*[F.expr(c) for c in EVENT_RECORD_COLUMNS[kind]])
+    columns = [F.expr(c) for c in EVENT_RECORD_COLUMNS[kind]]
+    return attribute_events(log, battles, kind, replays_removed).select(*columns)
 
 
 def battle_summary(battles: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def effect_transitions(hero_frames: DataFrame) -> DataFrame:
 def running_total(events: DataFrame, amount: str, alias: str) -> DataFrame:
     """Running sum of ``amount`` per hero, one row per event with a non-null, non-zero amount."""
     kept = events.where(F.col(amount).isNotNull() & (F.col(amount) != 0))
-    running = F.sum(F.col(amount).cast("decimal(38,10)")).over(hero_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = hero_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.sum(F.col(amount).cast("decimal(38,10)")).over(so_far)
     return kept.select("battle_id", "seq", "side", "actor_id", "frame", running.cast("double").alias(alias))
 
 

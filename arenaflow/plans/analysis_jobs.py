@@ -4,9 +4,9 @@ A run asks for change-point outputs (``analyze_jp``) and summary outputs
 (``analyze_stats``).  Change-point outputs are the attributed event records,
 the running totals and the frame change points; summary outputs are the
 battle summaries and the per-hero statistics.  All outputs of all battles
-are computed in one Spark job: each log is hash-partitioned on
-``battle_id`` once and that exchange is shared by every output that reads
-the log.
+are computed in one Spark job: each log has its replays removed and is
+hash-partitioned on ``battle_id`` once, and every output that reads the log
+reuses that exchange.
 """
 
 from __future__ import annotations
@@ -57,19 +57,21 @@ def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: Dat
     out.append(rec.encode_records(rec.change_point_rows(change_points), jp, rec.CHANGE_POINT_RECORD))
     out.append(wh.battle_records(st).select("topic", "key", "value", "battle_id"))
     st_events = {k: attr.event_records(logs[k], st, k, replays_removed=True) for k in EVENT_LOGS}
-    stats = hs.battle_hero_stats(attr.decode_roster(st), attr.exclude_summons(frames, st, replays_removed=True), st_events, skill_dim)
+    st_frames = attr.exclude_summons(frames, st, replays_removed=True)
+    stats = hs.battle_hero_stats(attr.decode_roster(st), st_frames, st_events, skill_dim)
     out.append(rec.encode_records(stats, st, rec.HERO_RECORD))
     return reduce(DataFrame.unionByName, out)
 
 
-def _partitioned_inputs(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+def partitioned_inputs(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Frames and the five logs, each row once, hash-partitioned on ``battle_id``."""
     return attr.per_battle(t.frame_log), {k: attr.per_battle(t.log(k)) for k in EVENT_LOGS}
 
 
 def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole analysis over every battle and publish its records (files by topic), read back."""
     t = Tables(spark, tables_dir)
-    frames, logs = _partitioned_inputs(t)
+    frames, logs = partitioned_inputs(t)
     records = analysis_records(frames, logs, t.battles, t.run_requests, t.skill_dim)
     path = new_output_dir(spark, "analysis_topics")
     wh.write_topic_records(records, path)
@@ -78,7 +80,7 @@ def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hero_stat_records(t: Tables) -> DataFrame:
     """Per-hero statistics of every battle as BattleHero topic records."""
-    frames, logs = _partitioned_inputs(t)
+    frames, logs = partitioned_inputs(t)
     ev = {k: attr.event_records(logs[k], t.battles, k, replays_removed=True) for k in EVENT_LOGS}
     stats = hs.battle_hero_stats(attr.decode_roster(t.battles),
                                  attr.exclude_summons(frames, t.battles, replays_removed=True), ev,
