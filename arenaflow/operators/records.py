@@ -105,15 +105,24 @@ def _field(df: DataFrame, column: str, kind: str, double_texts: dict[str, Column
     return F.coalesce(text_value(F.col(column), df.schema[column].dataType), F.lit(""))
 
 
-def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list]) -> DataFrame:
+def checked_battle_fields(battles: DataFrame) -> DataFrame:
+    """:func:`battle_fields`, marked for broadcast when the battle table is small enough."""
+    return broadcast_if_small(battle_fields(battles))
+
+
+def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list],
+                   fields_of_battles: DataFrame | None = None) -> DataFrame:
     """``topic, key, value, battle_id`` for rows that carry ``battle_id`` and the record's columns.
 
     The common fields come from a join with the battle table on
     ``battle_id``; a battle table small enough is broadcast, otherwise both
-    sides meet in a sort-merge join on that key.
+    sides meet in a sort-merge join on that key.  Callers encoding several
+    record kinds of one battle table pass ``fields_of_battles``
+    (:func:`checked_battle_fields`) so the size check runs once.
     """
     kind, fields = record
-    joined = rows.join(broadcast_if_small(battle_fields(battles)), "battle_id", "inner")
+    common = fields_of_battles if fields_of_battles is not None else checked_battle_fields(battles)
+    joined = rows.join(common, "battle_id", "inner")
     doubles = [col for _, col, t in fields if t == TEXT and _is_double(joined, col)]
     double_texts = {}
     if len(doubles) > _WIDE_RECORD_DOUBLES:

@@ -48,13 +48,15 @@ def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: Dat
     jp = b.where("_jp").drop("_jp", "_stats")
     st = b.where("_stats").drop("_jp", "_stats")
     out = []
+    jp_fields = rec.checked_battle_fields(jp)
     jp_events = {k: attr.event_records(logs[k], jp, k, replays_removed=True) for k in EVENT_LOGS}
     for kind, record in rec.EVENT_RECORDS.items():
-        out.append(rec.encode_records(jp_events[kind], jp, record))
+        out.append(rec.encode_records(jp_events[kind], jp, record, jp_fields))
     for log, amount, total in hs.HERO_TOTALS:
-        out.append(rec.encode_records(tl.running_total(jp_events[log], amount, total), jp, rec.RUNNING_RECORDS[log]))
+        running = tl.running_total(jp_events[log], amount, total)
+        out.append(rec.encode_records(running, jp, rec.RUNNING_RECORDS[log], jp_fields))
     change_points = tl.frame_change_points(attr.exclude_summons(frames, jp, replays_removed=True))
-    out.append(rec.encode_records(rec.change_point_rows(change_points), jp, rec.CHANGE_POINT_RECORD))
+    out.append(rec.encode_records(rec.change_point_rows(change_points), jp, rec.CHANGE_POINT_RECORD, jp_fields))
     out.append(wh.battle_records(st).select("topic", "key", "value", "battle_id"))
     st_events = {k: attr.event_records(logs[k], st, k, replays_removed=True) for k in EVENT_LOGS}
     st_frames = attr.exclude_summons(frames, st, replays_removed=True)
