@@ -38,8 +38,12 @@ def publish_batch(spark: SparkSession, attempts: DataFrame, batch_id: int, battl
     tasks = broadcast_if_small(attempts.select("task_id").distinct())
     mine = battles.join(tasks, "task_id", "left_semi")
     ids = broadcast_if_small(mine.select("battle_id"))
-    data = data_records(mine, damage_log.join(ids, "battle_id", "left_semi"),
-                        frame_log.join(ids, "battle_id", "left_semi"))
+    # The range of the batch's battle ids is pushed into the log scans, which skip row groups
+    # outside it; the semi-join then keeps exactly the batch's battles.
+    bounds = mine.agg(F.min("battle_id").alias("lo"), F.max("battle_id").alias("hi")).first()
+    in_range = F.col("battle_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    data = data_records(mine, damage_log.where(in_range).join(ids, "battle_id", "left_semi"),
+                        frame_log.where(in_range).join(ids, "battle_id", "left_semi"))
     base = out.rstrip("/")
     data.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/data/batch={batch_id}")
     markers = oc.pair_status_records(attempts, runs)
