@@ -43,15 +43,18 @@ def drop_replays(log: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
     return log.dropDuplicates(key)
 
 
-def per_battle(rows: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
+def per_battle(rows: DataFrame, key: list[str] = EVENT_KEY, bucketed: bool = False) -> DataFrame:
     """Rows once each, hash-partitioned on ``battle_id``.
 
     Replays go first: the aggregate combines copies inside each map task
     before its shuffle, so a row delivered very many times crosses the
     network at most once per map task.  The distinct rows are then
     partitioned by battle, and every hero window, aggregate and join on the
-    battle or hero key downstream reuses that partitioning.
+    battle or hero key downstream reuses that partitioning.  Rows read from
+    a table bucketed by ``battle_id`` already are: neither step shuffles.
     """
+    if bucketed:
+        return drop_replays(rows, key)
     return drop_replays(rows, key).repartition("battle_id")
 
 

@@ -67,7 +67,8 @@ def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: Dat
 
 def partitioned_inputs(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Frames and the five logs, each row once, hash-partitioned on ``battle_id``."""
-    return attr.per_battle(t.frame_log), {k: attr.per_battle(t.log(k)) for k in EVENT_LOGS}
+    b = t.bucketed_by_battle
+    return attr.per_battle(t.frame_log, bucketed=b), {k: attr.per_battle(t.log(k), bucketed=b) for k in EVENT_LOGS}
 
 
 def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

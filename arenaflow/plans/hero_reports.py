@@ -23,14 +23,16 @@ def hero_frames(t: Tables, per_battle: bool = False) -> DataFrame:
     hero window downstream reuse that partitioning.
     """
     if per_battle:
-        return attr.exclude_summons(attr.per_battle(t.frame_log), t.battles, replays_removed=True)
+        frames = attr.per_battle(t.frame_log, bucketed=t.bucketed_by_battle)
+        return attr.exclude_summons(frames, t.battles, replays_removed=True)
     return attr.exclude_summons(t.frame_log, t.battles)
 
 
 def events(t: Tables, kind: str, per_battle: bool = False) -> DataFrame:
     """Attributed event records of one log (see :func:`attr.event_records`)."""
     if per_battle:
-        return attr.event_records(attr.per_battle(t.log(kind)), t.battles, kind, replays_removed=True)
+        log = attr.per_battle(t.log(kind), bucketed=t.bucketed_by_battle)
+        return attr.event_records(log, t.battles, kind, replays_removed=True)
     return attr.event_records(t.log(kind), t.battles, kind)
 
 
