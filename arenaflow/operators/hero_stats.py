@@ -215,10 +215,13 @@ def tagged_events(events: dict[str, DataFrame], skill_dim: DataFrame) -> DataFra
     """The five attributed logs as one narrow table: ``HERO_KEY, kind, amount, counts, skill_slot``.
 
     ``counts`` marks rows that enter the hero's damage total (positive hits);
-    ``skill_slot`` is set for damage of a known skill and for casts.
+    ``skill_slot`` is set for damage of a known skill and for casts.  A log
+    missing from ``events`` has no events, so its totals stay null.
     """
     parts = []
     for kind, amount, _ in HERO_TOTALS:
+        if kind not in events:
+            continue
         ev = events[kind]
         if kind == "damage_log":
             ev = with_skill(ev, skill_dim)
@@ -229,10 +232,13 @@ def tagged_events(events: dict[str, DataFrame], skill_dim: DataFrame) -> DataFra
             slot = F.lit(None).cast("int")
         parts.append(ev.select(*HERO_KEY, F.lit(kind).alias("kind"), F.col(amount).cast("double").alias("amount"),
                                counts.alias("counts"), slot.alias("skill_slot")))
-    casts = events["cast_log"].select(*HERO_KEY, skill_id_from_text(F.col("skill_id")).alias("_skill"))
-    parts.append(casts.where(F.col("_skill").isNotNull()).select(
-        *HERO_KEY, F.lit("cast_log").alias("kind"), F.lit(None).cast("double").alias("amount"),
-        F.lit(True).alias("counts"), skill_slot(F.col("_skill")).alias("skill_slot")))
+    if "cast_log" in events:
+        casts = events["cast_log"].select(*HERO_KEY, skill_id_from_text(F.col("skill_id")).alias("_skill"))
+        parts.append(casts.where(F.col("_skill").isNotNull()).select(
+            *HERO_KEY, F.lit("cast_log").alias("kind"), F.lit(None).cast("double").alias("amount"),
+            F.lit(True).alias("counts"), skill_slot(F.col("_skill")).alias("skill_slot")))
+    if not parts:
+        raise ValueError("battle_hero_stats needs at least one event log")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

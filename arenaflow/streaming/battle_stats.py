@@ -18,11 +18,15 @@ from arenaflow.sources.traces import explode_battle_trace
 
 
 def trace_outputs(traces: DataFrame, skill_dim: DataFrame) -> dict[str, DataFrame]:
-    """``battle_summary`` and ``battle_hero_stats`` of the battles in ``traces``."""
+    """``battle_summary`` and ``battle_hero_stats`` of the battles in ``traces``.
+
+    A log the traces do not carry counts as a log without events.
+    """
     parts = explode_battle_trace(traces)
     battles = parts["battles"]
     frames = attr.per_battle(parts["frame_log"])
-    logs = {k: attr.event_records(attr.per_battle(parts[k]), battles, k, replays_removed=True) for k in EVENT_LOGS}
+    logs = {k: attr.event_records(attr.per_battle(parts[k]), battles, k, replays_removed=True)
+            for k in EVENT_LOGS if k in parts}
     return {"battle_summary": attr.battle_summary(battles),
             "battle_hero_stats": hs.battle_hero_stats(attr.decode_roster(battles),
                                                       attr.exclude_summons(frames, battles, replays_removed=True), logs,
