@@ -7,6 +7,7 @@ that is shared storage that every executor and a restarted driver can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,8 +55,10 @@ def build_session(app_name: str = "arenaflow", master: str | None = None,
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if it is unset and ``required`` is true: writing job output to a
-    machine-local folder would lose it when an executor goes away.
+    In local mode (one machine) an unset folder is replaced by a new scratch
+    folder, set for the session.  On a cluster it raises if unset and
+    ``required`` is true: writing job output to a machine-local folder would
+    lose it when an executor goes away.
     """
     path = None
     try:
@@ -64,6 +67,9 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and required and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="arenaflow-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
