@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm import byte_bpe, decontaminate, simhash, toxicity
+from arenaflow.llm import byte_bpe, decontaminate, simhash, token_files, toxicity, warc
+from arenaflow.session import new_output_dir
 from arenaflow.llm.common import read_documents, tokenizer_file
 
 
@@ -56,3 +57,23 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the ids of every document start in the stored token files, how many they are, and their checksum."""
+    path = new_output_dir(spark, "tokens")
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizers)
+    token_files.write_token_files(read_documents(spark, tables_dir), path, vocabulary, end_id=2)
+    counted = token_files.read_token_files(spark, path).select(
+        "doc_id", "place", F.size("ids").cast("long").alias("n_tokens"), token_files.ids_checksum("ids").alias("ids_crc32"))
+    return token_files.with_offsets(counted).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives all pages, copies as revisits, and lists the records from their headers."""
+    path = new_output_dir(spark, "archive")
+    warc.write_archive(warc.page_records(read_documents(spark, tables_dir, "pages")), path)
+    page_id = lambda column: F.substring_index(column, ":", -1).try_cast("long")
+    return warc.read_archive(spark, path, payload=False).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page_id("refers_to").alias("refers_to"))
