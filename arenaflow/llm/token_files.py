@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
@@ -85,11 +85,14 @@ def _encoder(vocabulary: str, end_id: int):
     return encode_texts
 
 
-@arrow_udf("long")
-def ids_checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def ids_checksum(ids: str) -> Column:
     """Unsigned CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
-    for lists in batches:
-        yield pa.array((zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists), pa.int64())
+    @arrow_udf("long")
+    def checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array((zlib.crc32(row.values.to_numpy().astype("<u4").tobytes()) for row in lists), pa.int64())
+
+    return checksums(ids)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id: int) -> None:
