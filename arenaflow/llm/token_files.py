@@ -33,6 +33,11 @@ from arenaflow.llm.common import stored, text_of
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 48
 
+# Mark at the end of a word's last token, and characters that stand apart from the word before them.
+WORD_END = "</w>"
+FINAL_SIGMA = "Σ"  # its lower case depends on its place, which the vocabulary ignores
+TAIL_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.bloom.filter.columns": "doc_id",
@@ -46,24 +51,64 @@ _words = re.compile(r"[^ \t\n\r]+").findall
 
 
 class WordIds:
-    """Packed little-endian ids of texts, word by word."""
+    """Packed little-endian ids of texts, word by word.
+
+    Words of letters only, and what is left of others without the marks at their end, are encoded many at a
+    time as one text: each gives one run of ids that closes with an end-of-word token.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closes = np.zeros(max(vocab.values()) + 1, bool)
+        self.closes[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        known, cores, tailed = self.known, set(), []
+        for word in words:
+            core = word.rstrip(TAIL_MARKS)
+            tail = word[len(core):]
+            lowered = core.lower()
+            if lowered.isalpha() and FINAL_SIGMA not in core:
+                core = lowered
+                cores.add(core)
+                if core != word:
+                    tailed.append((word, core, tail))
+            else:
+                known[word] = self._ids(word).tobytes()
+        new = [core for core in cores if core not in known]
+        ids = self._ids(" ".join(new))
+        stops = np.flatnonzero(self.closes[ids]) + 1
+        if len(stops) == len(new):
+            packed, at = ids.tobytes(), 0
+            for core, stop in zip(new, (4 * stops).tolist()):
+                known[core] = packed[at:stop]
+                at = stop
+        else:  # a character that the vocabulary does not count as a letter
+            known.update((core, self._ids(core).tobytes()) for core in new)
+            tailed, rest = [], tailed
+            known.update((word, self._ids(word).tobytes()) for word, _, _ in rest)
+        for word, core, tail in tailed:
+            if tail and tail not in known:
+                known[tail] = self._ids(tail).tobytes()
+            known[word] = known[core] + known[tail] if tail else known[core]
+
     def encode(self, text: str) -> bytes:
         words = _words(text)
-        if new := list(set(words).difference(self.known)):
+        if new := set(words).difference(self.known):
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+                new = set(words)
+            self._learn(new)
         packed = b"".join(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
-                del self.known[word]
+                self.known.pop(word, None)
+                self.known.pop(word.rstrip(TAIL_MARKS).lower(), None)
         return packed
 
 
