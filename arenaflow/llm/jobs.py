@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm import byte_bpe, decontaminate, simhash, token_files, toxicity, warc
+from arenaflow.llm import byte_bpe, chat_format, decontaminate, main_text, simhash, token_files, toxicity, warc
 from arenaflow.session import new_output_dir
 from arenaflow.llm.common import read_documents, tokenizer_file
 
@@ -77,3 +77,20 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archive(spark, path, payload=False).select(
         page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_id("refers_to").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = main_text.extract_text(read_documents(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations given as rows (conv_id, turn, role, text) and digests what reads back from them."""
+    formatted = chat_format.format_turns(chat_format.gather_turns(turns)).select(
+        "conv_id", chat_format.read_turns("formatted").alias("turns"), chat_format.loss_text("segments").alias("loss"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
+    return formatted.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                            F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                            "formatted_chars")

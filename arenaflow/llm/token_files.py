@@ -47,9 +47,23 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(32 << 20),
 }
 
+# str.split() cuts at these as well, but the vocabulary counts them as marks.
+SEPARATORS = "\x1c", "\x1d", "\x1e", "\x1f"
 _words = re.compile(r"[^ \t\n\r]+").findall
 
 
+class _Known(dict):
+    """Ids of words; those asked for in vain are noted in ``new``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> bytes:
+        self.new.append(word)
+        return b""
+
+
 class WordIds:
     """Packed little-endian ids of texts, word by word.
 
@@ -62,12 +76,12 @@ class WordIds:
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocab.values()) + 1, bool)
         self.closes[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         known, cores, tailed = self.known, set(), []
         for word in words:
             core = word.rstrip(TAIL_MARKS)
@@ -98,17 +112,21 @@ class WordIds:
             known[word] = known[core] + known[tail] if tail else known[core]
 
     def encode(self, text: str) -> bytes:
-        words = _words(text)
-        if new := set(words).difference(self.known):
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(new)
-        packed = b"".join(map(self.known.__getitem__, words))
+        words = _words(text) if any(mark in text for mark in SEPARATORS) else text.split()
+        known = self.known
+        packed = b"".join(map(known.__getitem__, words))
+        if not known.new:
+            return packed
+        new, known.new = set(known.new), []
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = set(words)
+        self._learn(new)
+        packed = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
-                self.known.pop(word, None)
-                self.known.pop(word.rstrip(TAIL_MARKS).lower(), None)
+                known.pop(word, None)
+                known.pop(word.rstrip(TAIL_MARKS).lower(), None)
         return packed
 
 
