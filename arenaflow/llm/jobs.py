@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm import byte_bpe, chat_format, decontaminate, main_text, simhash, token_files, toxicity, warc
+from arenaflow.llm import byte_bpe, chat_format, decontaminate, license_scan, main_text, simhash, token_files, toxicity, warc
 from arenaflow.session import new_output_dir
 from arenaflow.llm.common import read_documents, tokenizer_file
 
@@ -94,3 +94,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return formatted.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                             F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                             "formatted_chars")
+
+
+def license_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document names a licence, and which licences and notices it carries."""
+    found = license_scan.scan(read_documents(spark, tables_dir).select("doc_id", "text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places.start").cast("long").alias("first_word"),
+                        F.array_max("places.start").cast("long").alias("last_word"),
+                        joined(F.col("places.label")).alias("base_labels"),
+                        joined(F.concat("places.label", "notices")).alias("labels"), "score")
