@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm import byte_bpe, chat_format, decontaminate, license_scan, main_text, simhash, token_files, toxicity, warc
+from arenaflow.llm import byte_bpe, chat_format, decontaminate, license_scan, main_text, neighbours, simhash, token_files, toxicity, warc
 from arenaflow.session import new_output_dir
 from arenaflow.llm.common import read_documents, tokenizer_file
 
@@ -105,3 +105,8 @@ def license_places(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.array_max("places.start").cast("long").alias("last_word"),
                         joined(F.col("places.label")).alias("base_labels"),
                         joined(F.concat("places.label", "notices")).alias("labels"), "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return neighbours.nearest(read_documents(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
