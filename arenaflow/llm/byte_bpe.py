@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from arenaflow.llm.common import text_of
+from arenaflow.llm.common import Memory, text_of
 
 # Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pre-tokens that a Python worker remembers, and the longest one it remembers.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 800_000
 REMEMBERED_LENGTH = 48
 
 
@@ -114,19 +114,19 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceIds(dict):
+class PieceIds(Memory):
     """Packed 32-bit ids of pre-tokens, encoded when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
+        super().__init__(REMEMBERED_PIECES)
         self.ranks = ranks
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", encode_piece(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
+        packed = self.recall(piece)
+        if packed is None:
+            packed = array("i", encode_piece(piece.encode(), self.ranks)).tobytes()
+            if len(piece) <= REMEMBERED_LENGTH:
+                self.remember(piece, packed)
         return packed
 
 
@@ -155,10 +155,10 @@ def _decoder(vocabulary: bytes):
         token_of = {rank: token for token, rank in parse_ranks(vocabulary).items()}.__getitem__
 
         def decoded(ids: pa.Scalar) -> bytes | None:
-            if not ids.is_valid:
+            if not ids.is_valid or ids.values.null_count:
                 return None
             try:
-                return b"".join(map(token_of, ids.values.to_pylist()))
+                return b"".join(map(token_of, ids.values.to_numpy().tolist()))
             except KeyError:
                 return None
 

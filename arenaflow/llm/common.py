@@ -40,3 +40,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+class Memory(dict):
+    """Remembers values by key in bounded space: keys that are asked for again outlast those that are not.
+
+    Of ``size`` entries half are young. When these are full they become the old ones, and the old ones that were
+    not asked for in the meantime are forgotten.
+    """
+
+    def __init__(self, size: int) -> None:
+        super().__init__()
+        self.half, self.old = size // 2, {}
+
+    def recall(self, key):
+        """The value of a key that is not among the young ones, or None."""
+        value = self.old.get(key)
+        if value is not None:
+            self.remember(key, value)
+        return value
+
+    def remember(self, key, value) -> None:
+        if len(self) >= self.half:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from arenaflow.llm.common import stored, text_of
+from arenaflow.llm.common import Memory, stored, text_of
 
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 48
@@ -52,16 +52,19 @@ SEPARATORS = "\x1c", "\x1d", "\x1e", "\x1f"
 _words = re.compile(r"[^ \t\n\r]+").findall
 
 
-class _Known(dict):
+class _Known(Memory):
     """Ids of words; those asked for in vain are noted in ``new``."""
 
     def __init__(self) -> None:
-        super().__init__()
+        super().__init__(REMEMBERED_WORDS)
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> bytes:
-        self.new.append(word)
-        return b""
+        packed = self.recall(word)
+        if packed is None:
+            self.new.append(word)
+            return b""
+        return packed
 
 
 class WordIds:
@@ -81,53 +84,52 @@ class WordIds:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        known, cores, tailed = self.known, set(), []
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of new words and of their cores."""
+        known, learnt, cores, tailed = self.known, {}, set(), []
         for word in words:
             core = word.rstrip(TAIL_MARKS)
             tail = word[len(core):]
             lowered = core.lower()
             if lowered.isalpha() and FINAL_SIGMA not in core:
-                core = lowered
-                cores.add(core)
-                if core != word:
-                    tailed.append((word, core, tail))
+                cores.add(lowered)
+                if lowered != word:
+                    tailed.append((word, lowered, tail))
+            else:
+                learnt[word] = self._ids(word).tobytes()
+        new = []
+        for core in cores:
+            if (packed := known.get(core)) is None:
+                new.append(core)
             else:
-                known[word] = self._ids(word).tobytes()
-        new = [core for core in cores if core not in known]
+                learnt[core] = packed
         ids = self._ids(" ".join(new))
         stops = np.flatnonzero(self.closes[ids]) + 1
         if len(stops) == len(new):
             packed, at = ids.tobytes(), 0
             for core, stop in zip(new, (4 * stops).tolist()):
-                known[core] = packed[at:stop]
+                learnt[core] = packed[at:stop]
                 at = stop
         else:  # a character that the vocabulary does not count as a letter
-            known.update((core, self._ids(core).tobytes()) for core in new)
-            tailed, rest = [], tailed
-            known.update((word, self._ids(word).tobytes()) for word, _, _ in rest)
+            return learnt | {word: self._ids(word).tobytes() for word in words}
         for word, core, tail in tailed:
-            if tail and tail not in known:
-                known[tail] = self._ids(tail).tobytes()
-            known[word] = known[core] + known[tail] if tail else known[core]
+            if tail and tail not in learnt:
+                learnt[tail] = self._ids(tail).tobytes()
+            learnt[word] = learnt[core] + learnt[tail] if tail else learnt[core]
+        return learnt
 
     def encode(self, text: str) -> bytes:
         words = _words(text) if any(mark in text for mark in SEPARATORS) else text.split()
         known = self.known
-        packed = b"".join(map(known.__getitem__, words))
-        if not known.new:
-            return packed
-        new, known.new = set(known.new), []
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = set(words)
-        self._learn(new)
-        packed = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                known.pop(word, None)
-                known.pop(word.rstrip(TAIL_MARKS).lower(), None)
-        return packed
+        packed = list(map(known.__getitem__, words))
+        if known.new:
+            learnt = self._learn(set(known.new))
+            known.new = []
+            packed = [ids or learnt[word] for word, ids in zip(words, packed)]
+            for word, ids in learnt.items():
+                if len(word) <= REMEMBERED_LENGTH and ids:
+                    known.remember(word, ids)
+        return b"".join(packed)
 
 
 @lru_cache(maxsize=1)
