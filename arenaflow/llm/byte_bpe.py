@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from arenaflow.llm.common import Memory, text_of
+from arenaflow.llm.common import Memory, text_of, worker_memory
 
 # Split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pre-tokens that a Python worker remembers, and the longest one it remembers.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 700_000
 REMEMBERED_LENGTH = 48
 
 
@@ -117,9 +116,9 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class PieceIds(Memory):
     """Packed 32-bit ids of pre-tokens, encoded when first asked for."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, vocabulary: bytes) -> None:
         super().__init__(REMEMBERED_PIECES)
-        self.ranks = ranks
+        self.ranks = parse_ranks(vocabulary)
 
     def __missing__(self, piece: str) -> bytes:
         packed = self.recall(piece)
@@ -130,21 +129,17 @@ class PieceIds(Memory):
         return packed
 
 
-@lru_cache(maxsize=1)
-def _piece_ids(vocabulary: bytes) -> PieceIds:
-    """One memory of pre-tokens for all tasks that a worker runs with the same vocabulary."""
-    return PieceIds(parse_ranks(vocabulary))
-
-
 def _encoder(vocabulary: bytes, pattern: str):
     @arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _piece_ids(vocabulary).__getitem__
+        ids_of = worker_memory(PieceIds, vocabulary).__getitem__
         pieces = regex.compile(pattern).findall
         for texts in batches:
-            rows = [b"".join(map(ids_of, pieces(text.as_py()))) for text in texts]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            packed, ends = bytearray(), [0]
+            for text in texts:
+                packed += b"".join(map(ids_of, pieces(text.as_py())))
+                ends.append(len(packed) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     return encode_texts
 
@@ -154,16 +149,19 @@ def _decoder(vocabulary: bytes):
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token_of = {rank: token for token, rank in parse_ranks(vocabulary).items()}.__getitem__
 
-        def decoded(ids: pa.Scalar) -> bytes | None:
-            if not ids.is_valid or ids.values.null_count:
-                return None
-            try:
-                return b"".join(map(token_of, ids.values.to_numpy().tolist()))
-            except KeyError:
-                return None
-
         for lists in batches:
-            yield pa.array(map(decoded, lists), pa.binary())
+            text, ends, known = bytearray(), [0], []
+            for ids in lists:
+                known.append(ids.is_valid and not ids.values.null_count)
+                if known[-1]:
+                    try:
+                        text += b"".join(map(token_of, ids.values.to_numpy().tolist()))
+                    except KeyError:
+                        known[-1] = False
+                ends.append(len(text))
+            valid = np.packbits(known, bitorder="little")
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [pa.py_buffer(valid), pa.py_buffer(np.array(ends, np.int32)),
+                                                                  pa.py_buffer(text)])
 
     return decode_ids
 

@@ -65,3 +65,21 @@ class Memory(dict):
             self.old = dict(self)
             self.clear()
         self[key] = value
+
+
+_kept: dict = {}
+
+
+def worker_memory(make, *args):
+    """``make(*args)``, kept for the next task of this Python worker that asks for the same.
+
+    A worker keeps one at a time, so jobs that follow each other do not pile theirs up.
+    """
+    if (make, args) not in _kept:
+        _kept.clear()
+        _kept[make, args] = make(*args)
+    return _kept[make, args]
+
+
+def drop_worker_memory() -> None:
+    _kept.clear()

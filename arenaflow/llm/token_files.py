@@ -19,7 +19,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from arenaflow.llm.common import Memory, stored, text_of
+from arenaflow.llm.common import Memory, stored, text_of, worker_memory
 
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 48
+TEXTS_TOGETHER = 100
 
 # Mark at the end of a word's last token, and characters that stand apart from the word before them.
 WORD_END = "</w>"
@@ -39,7 +39,7 @@ FINAL_SIGMA = "Σ"  # its lower case depends on its place, which the vocabulary
 TAIL_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "lz4",
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
     "orc.create.index": "true",
@@ -118,34 +118,31 @@ class WordIds:
             learnt[word] = learnt[core] + learnt[tail] if tail else learnt[core]
         return learnt
 
-    def encode(self, text: str) -> bytes:
-        words = _words(text) if any(mark in text for mark in SEPARATORS) else text.split()
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of some texts; their new words are encoded together."""
         known = self.known
-        packed = list(map(known.__getitem__, words))
-        if known.new:
-            learnt = self._learn(set(known.new))
-            known.new = []
-            packed = [ids or learnt[word] for word, ids in zip(words, packed)]
-            for word, ids in learnt.items():
-                if len(word) <= REMEMBERED_LENGTH and ids:
-                    known.remember(word, ids)
-        return b"".join(packed)
-
-
-@lru_cache(maxsize=1)
-def _word_ids(vocabulary: str) -> WordIds:
-    """One memory of words for all tasks that a worker runs with the same vocabulary."""
-    return WordIds(vocabulary)
+        words = [_words(text) if any(mark in text for mark in SEPARATORS) else text.split() for text in texts]
+        packed = [list(map(known.__getitem__, own)) for own in words]
+        learnt = self._learn(set(known.new))
+        known.new = []
+        for word, ids in learnt.items():
+            if len(word) <= REMEMBERED_LENGTH and ids:
+                known.remember(word, ids)
+        return [b"".join([ids or learnt[word] for word, ids in zip(own, found)]) if b"" in found else b"".join(found)
+                for own, found in zip(words, packed)]
 
 
 def _encoder(vocabulary: str, end_id: int):
     @arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, end = _word_ids(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = worker_memory(WordIds, vocabulary).encode, np.array([end_id], "<u4").tobytes()
         for texts in batches:
-            rows = [encode(text.as_py()) + end for text in texts]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            packed, ends = bytearray(), [0]
+            for i in range(0, len(texts), TEXTS_TOGETHER):
+                for ids in encode(texts[i:i + TEXTS_TOGETHER].to_pylist()):
+                    packed += ids + end
+                    ends.append(len(packed) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     return encode_texts
 

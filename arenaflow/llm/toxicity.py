@@ -32,12 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from arenaflow.llm.common import text_of
+from arenaflow.llm.common import drop_worker_memory, text_of
 
 BUCKETS = 1 << 18
 STEM_BYTES = 6
 STEM_REPEATS = 4
-REMEMBERED_TERMS = 500_000
+REMEMBERED_TERMS = 300_000
 
 # ASCII letters lowered; other ASCII characters, digits aside, separate words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -66,6 +66,7 @@ def terms_of(text: str) -> Iterator[bytes]:
 
 
 def _vector(text: str) -> SparseVector:
+    drop_worker_memory()
     return SparseVector(BUCKETS, dict.fromkeys(map(bucket_of, terms_of(text)), 1.0))
 
 
