@@ -155,7 +155,7 @@ def _records(file, stop: int | None) -> Iterator[tuple[bytes, io.BufferedIOBase,
             return
         if len(head) < _MEMBER.size or head[:4] != b"\x1f\x8b\x08\x04" or head[12:14] != b"sl":
             file.seek(at)
-            whole = gzip.GzipFile(fileobj=file) if head[:2] == b"\x1f\x8b" else file
+            whole = gzip.GzipFile(fileobj=file) if head[:2] == b"\x1f\x8b" else io.BufferedReader(file)
             break
         size = _MEMBER.unpack(head)[7]
         stream = io.BufferedReader(_Inflated(file, size - _MEMBER.size - 8), 4096)
