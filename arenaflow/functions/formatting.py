@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 FRAMES_PER_SECOND = 30
@@ -35,12 +35,16 @@ def rate(numerator: Column, frames: Column, truncate_numerator: bool = True,
     return F.when(ok, num / secs)
 
 
-def exact_sum(x: Column) -> Column:
-    """Sum of a double column that does not depend on row order or partitioning.
+def exact_sum(x: Column, window: WindowSpec | None = None) -> Column:
+    """Sum of a double column, over a window if given, that does not depend on row order or partitioning.
 
     Adding doubles in a different order can change the last bits, and a rate
-    written with two decimals can then flip at a rounding tie.  Summing as a
-    wide decimal is exact for amounts given to 10 decimal places; the result
-    is rounded back to double once.
+    written with two decimals can then flip at a rounding tie.  Amounts given to
+    10 decimal places are summed exactly as wide decimals and rounded back to double
+    once.  If any amount is finer, not finite or too large for that, all are
+    summed as doubles.
     """
-    return F.sum(x.cast("decimal(38,10)")).cast("double")
+    over = (lambda total: total.over(window)) if window is not None else (lambda total: total)
+    wide = x.try_cast("decimal(38,10)")
+    fits = over(F.bool_and(F.coalesce(wide.cast("double") == x, x.isNull())))
+    return F.coalesce(F.when(fits, over(F.try_sum(wide)).cast("double")), over(F.sum(x)))

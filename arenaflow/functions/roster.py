@@ -43,7 +43,7 @@ def hero_at(heroes: Column, pos: Column) -> Column:
 
 def lineup_is_valid(lineup: Column) -> Column:
     """Exactly 10 characters, every slot two digits or ``--``, at least one hero."""
-    return (lineup.rlike("^([0-9]{2}|--){5}$") & (lineup != F.lit("-" * 10)))
+    return (lineup.rlike("^([0-9]{2}|--){5}$") & (F.length(lineup) == 10) & (lineup != F.lit("-" * 10)))
 
 
 def row_key(*cols: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from arenaflow.functions.effects import DISABLING_EFFECTS, effect_ids
 from arenaflow.functions.formatting import exact_sum, rate, two_decimals
 from arenaflow.operators.attribution import HERO_KEY
-from arenaflow.operators.joins import broadcast_if_small
 
 # Hero state value meaning dead.
 DEAD_STATE = 4
@@ -99,7 +98,7 @@ def with_skill(damage_events: DataFrame, skill_dim: DataFrame) -> DataFrame:
     few hundred rows), so it is broadcast (after a size check) and the event
     side is not shuffled.
     """
-    dim = broadcast_if_small(skill_dim.select("damage_id", "skill_id"))
+    dim = skill_dim.select("damage_id", "skill_id")
     return (damage_events.join(dim, "damage_id", "left")
             .withColumn("skill_slot", skill_slot(F.col("skill_id"))))
 

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from arenaflow.functions.wire import json_int_field, plain_double_texts, text_value
 from arenaflow.operators.hero_stats import HERO_TOTALS, SKILL_SLOTS
-from arenaflow.operators.joins import broadcast_if_small
 from arenaflow.operators.warehouse import TOPIC_PREFIX, battle_key
 
 INT, TEXT = "int", "text"
@@ -107,7 +106,7 @@ def _field(df: DataFrame, column: str, kind: str, double_texts: dict[str, Column
 
 def checked_battle_fields(battles: DataFrame) -> DataFrame:
     """:func:`battle_fields`, marked for broadcast when the battle table is small enough."""
-    return broadcast_if_small(battle_fields(battles))
+    return battle_fields(battles)
 
 
 def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list],

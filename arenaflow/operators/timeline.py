@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenaflow.functions.formatting import exact_sum
 from arenaflow.functions.effects import effect_entries, effect_ids, first_entries, canonical_text, transition_text
 from arenaflow.operators.attribution import HERO_KEY, drop_replays
 from arenaflow.operators.hero_stats import hero_window
@@ -80,8 +81,7 @@ def running_total(events: DataFrame, amount: str, alias: str) -> DataFrame:
     """Running sum of ``amount`` per hero, one row per event with a non-null, non-zero amount."""
     kept = events.where(F.col(amount).isNotNull() & (F.col(amount) != 0))
     so_far = hero_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.col(amount).cast("decimal(38,10)")).over(so_far)
-    return kept.select("battle_id", "seq", "side", "actor_id", "frame", running.cast("double").alias(alias))
+    return kept.select("battle_id", "seq", "side", "actor_id", "frame", exact_sum(F.col(amount), so_far).alias(alias))
 
 
 def decode_effect_maps(frames: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ they write, so reloading a day is idempotent and other days stay untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,8 +108,16 @@ def shred_battle_records(lines: DataFrame, value: str = "value", keep: tuple[str
         "_r.last_time", "_r.execute_time", "_r.proc_version", *parts, *keep)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned, replacing only the partitions present in it."""
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], keep_unplaced: bool = False) -> None:
+    """Write ``df`` partitioned, replacing only the partitions present in it.
+
+    Rows without partition values all go to one partition.  With ``keep_unplaced`` they are added to
+    those of earlier loads instead of replacing them.
+    """
+    if keep_unplaced:
+        placed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in partition_cols])
+        df.where(~placed).write.mode("append").partitionBy(*partition_cols).parquet(path)
+        df = df.where(placed)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -140,7 +150,7 @@ LEGACY_BATTLE_FIELDS = [("nm_version", T.StringType()), ("list_version", T.Strin
                         ("result", T.IntegerType()), ("last_time", T.DoubleType())]
 
 # Fields of each legacy layout after the battle fields: (name, type).  A name that is a column of
-# the log is written from it; a type of None marks a field the log does not carry (written as '').
+# the log is written from it; a type of None marks a field the log does not carry (written as '', read as text).
 _I, _L, _D, _S, _B = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
 LEGACY_DAMAGE_FIELDS = [("frame", _I), ("source_pos", _I), ("target_pos", _I), ("time", _D), ("damage", _D),
                         ("damage_type", _I), ("damageSource", None), ("damageStatus", None),
@@ -257,7 +267,8 @@ def read_delimited(spark: SparkSession, path: str, fields: list) -> tuple[DataFr
 
     ``fields`` is the whole layout.  Each row carries ``_pos``, increasing in
     read order: file by file, and line by line within a file, as a text scan
-    returns them.  Empty or unparsable fields are null.
+    returns them.  Empty or unparsable fields are null; fields that the stored logs
+    do not carry are returned as text.
     """
     raw = (spark.read.schema("value string, nm_version string").text(path)
            .select("value", "nm_version", F.col("_metadata.file_path").alias("file_path"),
@@ -268,7 +279,7 @@ def read_delimited(spark: SparkSession, path: str, fields: list) -> tuple[DataFr
                                                          F.lit("field_count").alias("reason"))
     typed = good.select(
         F.col("nm_version").alias("_partition"), "_pos",
-        *[_typed(parts[i], t).alias(c) for i, (c, t) in enumerate(fields) if t is not None])
+        *[_typed(parts[i], t).alias(c) for i, (c, t) in enumerate(fields)])
     return typed, bad
 
 

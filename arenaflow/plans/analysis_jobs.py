@@ -21,7 +21,6 @@ from arenaflow.operators import hero_stats as hs
 from arenaflow.operators import records as rec
 from arenaflow.operators import timeline as tl
 from arenaflow.operators import warehouse as wh
-from arenaflow.operators.joins import broadcast_if_small
 from arenaflow.session import new_output_dir
 from arenaflow.sources.tables import EVENT_LOGS, Tables
 
@@ -30,9 +29,9 @@ SWITCH_ON = "1"
 
 def battles_with_switches(battles: DataFrame, runs: DataFrame) -> DataFrame:
     """Battles with their run's two output switches as booleans."""
-    switches = broadcast_if_small(runs.select(
+    switches = runs.select(
         "run_id", (F.trim("analyze_jp") == SWITCH_ON).alias("_jp"),
-        (F.trim("analyze_stats") == SWITCH_ON).alias("_stats")))
+        (F.trim("analyze_stats") == SWITCH_ON).alias("_stats"))
     return battles.join(switches, "run_id", "inner")
 
 
@@ -91,13 +90,17 @@ def hero_stat_records(t: Tables) -> DataFrame:
     return rec.encode_records(stats, t.battles, rec.HERO_RECORD)
 
 
-def load_hero_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+def load_hero_lines(spark: SparkSession, lines: DataFrame, path: str, table: str | None = None) -> DataFrame:
     """Shred landed hero-statistics lines (column ``value``) into the partitioned hero table at ``path``.
 
-    Only the partitions present in ``lines`` are replaced.  Returns the table as stored.
+    Only the partitions present in ``lines`` are replaced; with ``table`` the table is declared over
+    ``path``.  Returns the table as stored, partition values as text.
     """
-    wh.overwrite_partitions(rec.shred_hero_records(lines), path, wh.PARTITION_COLUMNS)
-    return (spark.read.parquet(path)
+    rows = rec.shred_hero_records(lines)
+    wh.overwrite_partitions(rows, path, wh.PARTITION_COLUMNS)
+    if table:
+        wh.register_table(spark, table, path, rows.schema, wh.PARTITION_COLUMNS)
+    return (spark.read.schema(rows.schema).parquet(path)
             .select(*rec.HERO_TABLE_COLUMNS, *wh.PARTITION_COLUMNS))
 
 

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arenaflow.operators.joins import broadcast_if_small
 
 # Battles per landed-table partition: late rows of old battles touch few partitions.
 BLOCK_SIZE = 4096
@@ -48,16 +47,13 @@ def recompute_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store:
     block = (F.col("battle_id") / F.lit(BLOCK_SIZE)).cast("bigint")
     batch.withColumn(BLOCK, block).write.mode("append").partitionBy(BLOCK).parquet(p["landed"])
     touched = batch.select(*keys).distinct().withColumn(BLOCK, block)
-    touched = broadcast_if_small(touched)
-    # The few block ids of this micro-batch prune the landed scan to their folders.
-    blocks = [r[BLOCK] for r in touched.select(BLOCK).distinct().collect()]
-    landed = spark.read.parquet(p["landed"]).where(F.col(BLOCK).isin(blocks))
-    rows = landed.join(touched, [BLOCK, *keys], "left_semi").drop(BLOCK)
     version = F.lit(batch_id).cast("bigint")
+    touched.withColumn(VERSION, version).write.mode("overwrite").parquet(f"{p['touched']}/{VERSION}={batch_id}")
+    # Read back by version, the keys count as selective, so their blocks prune the landed scan at run time.
+    mine = spark.read.parquet(f"{p['touched']}/{VERSION}={batch_id}").where(F.col(VERSION) == batch_id).drop(VERSION)
+    rows = spark.read.parquet(p["landed"]).join(mine, [BLOCK, *keys], "left_semi").drop(BLOCK)
     (compute(rows).withColumn(VERSION, version)
      .write.mode("overwrite").parquet(f"{p['results']}/{VERSION}={batch_id}"))
-    (touched.drop(BLOCK).withColumn(VERSION, version)
-     .write.mode("overwrite").parquet(f"{p['touched']}/{VERSION}={batch_id}"))
 
 
 def start_recompute_stream(stream: DataFrame, keys: list[str], compute: Callable[[DataFrame], DataFrame],

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.operators import warehouse as wh
-from arenaflow.operators.joins import broadcast_if_small
 
 RECORD_KEY = "record_key"
 TABLE_SCHEMA = T.StructType(
@@ -43,7 +42,7 @@ def land_new_records(spark: SparkSession, lines: DataFrame, path: str) -> None:
     rows = wh.shred_battle_records(keyed, keep=(RECORD_KEY,))
     parts = wh.PARTITION_COLUMNS
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in parts])
-    probe = broadcast_if_small(rows.select(*parts, RECORD_KEY))
+    probe = rows.select(*parts, RECORD_KEY)
     table = read_table(spark, path)
     seen = (table.where(~any_null).join(probe.where(~any_null), [*parts, RECORD_KEY], "left_semi")
             .unionByName(table.where(any_null).join(probe.where(any_null), RECORD_KEY, "left_semi"))

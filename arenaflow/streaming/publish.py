@@ -19,7 +19,6 @@ from arenaflow.operators import attribution as attr
 from arenaflow.operators import outcomes as oc
 from arenaflow.operators import records as rec
 from arenaflow.operators import timeline as tl
-from arenaflow.operators.joins import broadcast_if_small
 
 
 def data_records(battles: DataFrame, damage_log: DataFrame, frame_log: DataFrame) -> DataFrame:
@@ -35,9 +34,9 @@ def data_records(battles: DataFrame, damage_log: DataFrame, frame_log: DataFrame
 def publish_batch(spark: SparkSession, attempts: DataFrame, batch_id: int, battles: DataFrame,
                   damage_log: DataFrame, frame_log: DataFrame, runs: DataFrame, out: str) -> None:
     """Write one micro-batch: data records first, then the status records of its attempts."""
-    tasks = broadcast_if_small(attempts.select("task_id").distinct())
+    tasks = attempts.select("task_id").distinct()
     mine = battles.join(tasks, "task_id", "left_semi")
-    ids = broadcast_if_small(mine.select("battle_id"))
+    ids = mine.select("battle_id")
     # The range of the batch's battle ids is pushed into the log scans, which skip row groups
     # outside it; the semi-join then keeps exactly the batch's battles.
     bounds = mine.agg(F.min("battle_id").alias("lo"), F.max("battle_id").alias("hi")).first()

@@ -14,7 +14,7 @@ from arenaflow.plans import hero_reports as hr
 from arenaflow.plans import timelines as tls
 from arenaflow.sources.tables import EVENT_LOGS, Tables
 
-from conftest import tables_dir
+from telemetry_tables import tables_dir
 
 DIR = "sf0.001"
 

@@ -11,7 +11,7 @@ from arenaflow.plans import hero_reports as hr
 from arenaflow.plans import timelines as tls
 from arenaflow.sources.tables import store_by_battle
 
-from conftest import rows_of, tables_dir
+from telemetry_tables import rows_of, tables_dir
 
 
 def _shuffles(df) -> int:

@@ -7,7 +7,7 @@ import tempfile
 
 from arenaflow import __main__ as cli
 
-from conftest import tables_dir
+from telemetry_tables import tables_dir
 
 
 def test_jobs_are_found_by_signature():

@@ -12,7 +12,7 @@ from arenaflow.operators import attribution as attr
 from arenaflow.operators import warehouse as wh
 from arenaflow.sources.tables import Tables
 
-from conftest import norm, tables_dir
+from telemetry_tables import norm, tables_dir
 
 
 @pytest.mark.parametrize("kind", sorted(wh.LEGACY_LAYOUTS))

@@ -10,7 +10,7 @@ from arenaflow.operators.predicates import equals, filter_events, greater_than
 from arenaflow.sources.lineups import read_lineup_files, write_lineup_file
 from arenaflow.sources.tables import Tables
 
-from conftest import tables_dir
+from telemetry_tables import tables_dir
 
 
 def test_conditions_and_null_operands_fail(spark):

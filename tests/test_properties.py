@@ -16,7 +16,7 @@ from arenaflow.plans import timelines as tls
 from arenaflow.plans import warehouse_jobs as wj
 from arenaflow.sources.tables import Tables
 
-from conftest import rows_of, tables_dir
+from telemetry_tables import rows_of, tables_dir
 
 HERO = ["battle_id", "side", "actor_id"]
 

@@ -11,7 +11,7 @@ from collections import Counter
 
 from arenaflow.streaming import battle_stats
 
-from conftest import norm
+from telemetry_tables import norm
 
 FRAME = "struct<frame:int,pos:int,side:int,actor_id:bigint,actor_type:int,state:int,hp:double,max_hp:double," \
         "buff_effects:string>"
