@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from arenaflow.llm.common import Memory, stored, text_of, worker_memory
+from arenaflow.llm.common import stored, text_of, worker_memory
 
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 48
@@ -52,21 +52,6 @@ SEPARATORS = "\x1c", "\x1d", "\x1e", "\x1f"
 _words = re.compile(r"[^ \t\n\r]+").findall
 
 
-class _Known(Memory):
-    """Ids of words; those asked for in vain are noted in ``new``."""
-
-    def __init__(self) -> None:
-        super().__init__(REMEMBERED_WORDS)
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self.recall(word)
-        if packed is None:
-            self.new.append(word)
-            return b""
-        return packed
-
-
 class WordIds:
     """Packed little-endian ids of texts, word by word.
 
@@ -79,7 +64,7 @@ class WordIds:
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocab.values()) + 1, bool)
         self.closes[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
-        self.known = _Known()
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -122,14 +107,17 @@ class WordIds:
         """Ids of some texts; their new words are encoded together."""
         known = self.known
         words = [_words(text) if any(mark in text for mark in SEPARATORS) else text.split() for text in texts]
-        packed = [list(map(known.__getitem__, own)) for own in words]
-        learnt = self._learn(set(known.new))
-        known.new = []
-        for word, ids in learnt.items():
-            if len(word) <= REMEMBERED_LENGTH and ids:
-                known.remember(word, ids)
-        return [b"".join([ids or learnt[word] for word, ids in zip(own, found)]) if b"" in found else b"".join(found)
-                for own, found in zip(words, packed)]
+        if new := set().union(*words).difference(known):
+            if len(known) + len(new) > REMEMBERED_WORDS:
+                known.clear()
+                new = set().union(*words)
+            known.update(self._learn(new))
+        packed = [b"".join(map(known.__getitem__, own)) for own in words]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                known.pop(word, None)
+                known.pop(word.rstrip(TAIL_MARKS).lower(), None)
+        return packed
 
 
 def _encoder(vocabulary: str, end_id: int):
