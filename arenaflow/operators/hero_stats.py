@@ -58,6 +58,11 @@ def disabled_now(buff_effects: str = "buff_effects") -> Column:
                             F.array(*[F.lit(e).cast("bigint") for e in DISABLING_EFFECTS]))
 
 
+def flag_disabled(frames: DataFrame) -> DataFrame:
+    """Frames with ``disabled`` in place of their effect maps, so that no long text is shuffled for the statistics."""
+    return frames.withColumn("disabled", disabled_now()).drop("buffs", "buff_effects")
+
+
 def with_disabled_span(hero_frames: DataFrame) -> DataFrame:
     """Adds ``disabled_span``: frames until the hero's next row while disabled, else 0.
 
@@ -66,9 +71,10 @@ def with_disabled_span(hero_frames: DataFrame) -> DataFrame:
     those segments are disjoint, so its length is the sum of the spans.
     """
     nxt = F.lead("frame").over(hero_window())
+    disabled = F.col("disabled") if "disabled" in hero_frames.columns else disabled_now()
     return hero_frames.withColumn(
         "disabled_span",
-        F.when(disabled_now(), F.coalesce(nxt, F.col("frame")) - F.col("frame")).otherwise(0))
+        F.when(disabled, F.coalesce(nxt, F.col("frame")) - F.col("frame")).otherwise(0))
 
 
 def fight_time(hero_frames: DataFrame) -> DataFrame:

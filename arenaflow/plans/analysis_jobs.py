@@ -82,7 +82,9 @@ def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hero_stat_records(t: Tables) -> DataFrame:
     """Per-hero statistics of every battle as BattleHero topic records."""
-    frames, logs = partitioned_inputs(t)
+    b = t.bucketed_by_battle
+    frames = attr.per_battle(hs.flag_disabled(t.frame_log), bucketed=b)
+    logs = {k: attr.per_battle(t.log(k), bucketed=b) for k in EVENT_LOGS}
     ev = {k: attr.event_records(logs[k], t.battles, k, replays_removed=True) for k in EVENT_LOGS}
     stats = hs.battle_hero_stats(attr.decode_roster(t.battles),
                                  attr.exclude_summons(frames, t.battles, replays_removed=True), ev,

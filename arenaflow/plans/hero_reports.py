@@ -28,6 +28,12 @@ def hero_frames(t: Tables, per_battle: bool = False) -> DataFrame:
     return attr.exclude_summons(t.frame_log, t.battles)
 
 
+def statistics_frames(t: Tables) -> DataFrame:
+    """:func:`hero_frames` by battle, with a ``disabled`` flag in place of the effect maps."""
+    frames = attr.per_battle(hs.flag_disabled(t.frame_log), bucketed=t.bucketed_by_battle)
+    return attr.exclude_summons(frames, t.battles, replays_removed=True)
+
+
 def events(t: Tables, kind: str, per_battle: bool = False) -> DataFrame:
     """Attributed event records of one log (see :func:`attr.event_records`)."""
     if per_battle:
@@ -296,7 +302,7 @@ SKILL_SLOT_PIVOT_SQL = _pivot_sql()
 
 def hero_fight_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames each hero spent disabled (effects 4 or 6, overlaps once) and its remaining valid frames."""
-    return hs.fight_time(hero_frames(Tables(spark, tables_dir), per_battle=True))
+    return hs.fight_time(statistics_frames(Tables(spark, tables_dir)))
 
 
 HERO_FIGHT_TIME_SQL = with_ctes(ROSTER, HERO_FRAMES, HERO_FRAME_IDS, SPELLS, MERGED, body="""
@@ -319,7 +325,7 @@ def battle_hero_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     logs = {k: events(t, k, per_battle=True) for k in EVENT_LOGS}
-    return hs.battle_hero_stats(attr.decode_roster(t.battles), hero_frames(t, per_battle=True), logs, t.skill_dim)
+    return hs.battle_hero_stats(attr.decode_roster(t.battles), statistics_frames(t), logs, t.skill_dim)
 
 
 def _rate_sql(total: str, frames: str, alias: str) -> str:
