@@ -31,7 +31,7 @@ from arenaflow.llm.common import Memory, text_of, worker_memory
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pre-tokens that a Python worker remembers, and the longest one it remembers.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 650_000
 REMEMBERED_LENGTH = 48
 
 
