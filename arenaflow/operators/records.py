@@ -104,33 +104,42 @@ def _field(df: DataFrame, column: str, kind: str, double_texts: dict[str, Column
     return F.coalesce(text_value(F.col(column), df.schema[column].dataType), F.lit(""))
 
 
-def checked_battle_fields(battles: DataFrame) -> DataFrame:
-    """:func:`battle_fields`, marked for broadcast when the battle table is small enough."""
-    return battle_fields(battles)
+def _value(joined: DataFrame, fields: list[tuple[str, str, str]], double_texts: dict[str, Column]) -> Column:
+    """JSON text of a record over rows that carry its columns and the common fields."""
+    return F.to_json(F.struct(*[F.col(c) for c in COMMON_FIELDS],
+                              *[_field(joined, col, t, double_texts).alias(key) for key, col, t in fields]))
 
 
-def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list],
-                   fields_of_battles: DataFrame | None = None) -> DataFrame:
+def _topic(record: tuple[str, list]) -> Column:
+    return F.lit(f"{TOPIC_PREFIX}_{record[0]}")
+
+
+def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list]) -> DataFrame:
     """``topic, key, value, battle_id`` for rows that carry ``battle_id`` and the record's columns.
 
     The common fields come from a join with the battle table on
     ``battle_id``; a battle table small enough is broadcast, otherwise both
-    sides meet in a sort-merge join on that key.  Callers encoding several
-    record kinds of one battle table pass ``fields_of_battles``
-    (:func:`checked_battle_fields`) so the size check runs once.
+    sides meet in a sort-merge join on that key.
     """
-    kind, fields = record
-    common = fields_of_battles if fields_of_battles is not None else checked_battle_fields(battles)
-    joined = rows.join(common, "battle_id", "inner")
-    doubles = [col for _, col, t in fields if t == TEXT and _is_double(joined, col)]
+    joined = rows.join(battle_fields(battles), "battle_id", "inner")
+    doubles = [col for _, col, t in record[1] if t == TEXT and _is_double(joined, col)]
     double_texts = {}
     if len(doubles) > _WIDE_RECORD_DOUBLES:
         joined = joined.withColumn("_double_texts", plain_double_texts([F.col(c) for c in doubles]))
         double_texts = {c: F.col("_double_texts")[i] for i, c in enumerate(doubles)}
-    struct = F.struct(*[F.col(c) for c in COMMON_FIELDS],
-                      *[_field(joined, col, t, double_texts).alias(key) for key, col, t in fields])
-    return joined.select(F.lit(f"{TOPIC_PREFIX}_{kind}").alias("topic"), F.lit(None).cast("string").alias("key"),
-                         F.to_json(struct).alias("value"), "battle_id")
+    return joined.select(_topic(record).alias("topic"), F.lit(None).cast("string").alias("key"),
+                         _value(joined, record[1], double_texts).alias("value"), "battle_id")
+
+
+def encode_both(rows: DataFrame, battles: DataFrame, always: tuple[str, list], sometimes: tuple[str, list],
+                condition: Column) -> DataFrame:
+    """:func:`encode_records` for two narrow records of each row in one pass, the second where ``condition`` holds."""
+    joined = (rows.join(battle_fields(battles), "battle_id", "inner")
+              .withColumn("_second", F.explode(F.array(F.lit(False), F.lit(True))))
+              .where(~F.col("_second") | condition))
+    choose = lambda one, other: F.when(F.col("_second"), other).otherwise(one)
+    return joined.select(choose(_topic(always), _topic(sometimes)).alias("topic"), F.lit(None).cast("string").alias("key"),
+                         choose(_value(joined, always[1], {}), _value(joined, sometimes[1], {})).alias("value"), "battle_id")
 
 
 def change_point_rows(change_points: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ spills instead of being held in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenaflow.functions.formatting import exact_sum
@@ -77,11 +77,21 @@ def effect_transitions(hero_frames: DataFrame) -> DataFrame:
     return with_prev.select("battle_id", "seq", "side", "actor_id", "frame", F.inline(changes))
 
 
+def moves_total(amount: str) -> Column:
+    """Whether an event changes the running total: its amount is neither null nor zero."""
+    return F.col(amount).isNotNull() & (F.col(amount) != 0)
+
+
+def with_running_total(events: DataFrame, amount: str, alias: str) -> DataFrame:
+    """Every event with the sum of ``amount`` over its hero's events so far."""
+    so_far = hero_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn(alias, exact_sum(F.col(amount), so_far))
+
+
 def running_total(events: DataFrame, amount: str, alias: str) -> DataFrame:
     """Running sum of ``amount`` per hero, one row per event with a non-null, non-zero amount."""
-    kept = events.where(F.col(amount).isNotNull() & (F.col(amount) != 0))
-    so_far = hero_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return kept.select("battle_id", "seq", "side", "actor_id", "frame", exact_sum(F.col(amount), so_far).alias(alias))
+    return (with_running_total(events.where(moves_total(amount)), amount, alias)
+            .select("battle_id", "seq", "side", "actor_id", "frame", alias))
 
 
 def decode_effect_maps(frames: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ A run asks for change-point outputs (``analyze_jp``) and summary outputs
 (``analyze_stats``).  Change-point outputs are the attributed event records,
 the running totals and the frame change points; summary outputs are the
 battle summaries and the per-hero statistics.  All outputs of all battles
-are computed in one Spark job: each log has its replays removed and is
-hash-partitioned on ``battle_id`` once, and every output that reads the log
-reuses that exchange.
+are computed in one Spark job.  Each log is read once for the change-point
+outputs, an event and its running total being encoded together, and once,
+with far fewer columns, for the statistics.
 """
 
 from __future__ import annotations
@@ -35,63 +35,54 @@ def battles_with_switches(battles: DataFrame, runs: DataFrame) -> DataFrame:
     return battles.join(switches, "run_id", "inner")
 
 
-def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame, runs: DataFrame,
-                     skill_dim: DataFrame) -> DataFrame:
-    """``topic, key, value, battle_id`` of every output the battles' runs ask for.
+def change_point_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame,
+                         bucketed: bool = False) -> DataFrame:
+    """Event records, running totals and frame change points of ``battles``, one pass over each log."""
+    totals = {log: (amount, total) for log, amount, total in hs.HERO_TOTALS}
+    rows = attr.exclude_summons(attr.per_battle(frames, bucketed=bucketed), battles, replays_removed=True)
+    out = [rec.encode_records(rec.change_point_rows(tl.frame_change_points(rows)), battles, rec.CHANGE_POINT_RECORD)]
+    for kind in EVENT_LOGS:
+        events = attr.event_records(attr.per_battle(logs[kind], bucketed=bucketed), battles, kind, replays_removed=True)
+        if kind in totals:
+            amount, total = totals[kind]
+            out.append(rec.encode_both(tl.with_running_total(events, amount, total), battles, rec.EVENT_RECORDS[kind],
+                                       rec.RUNNING_RECORDS[kind], tl.moves_total(amount)))
+        else:
+            out.append(rec.encode_records(events, battles, rec.EVENT_RECORDS[kind]))
+    return reduce(DataFrame.unionByName, out)
 
-    ``frames`` and ``logs`` hold each row once, hash-partitioned on
-    ``battle_id`` (:func:`attr.per_battle`); everything downstream keeps that
-    partitioning until records are encoded.
-    """
+
+def hero_stat_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame, skill_dim: DataFrame,
+                      bucketed: bool = False) -> DataFrame:
+    """Per-hero statistics of ``battles`` as BattleHero topic records."""
+    rows = attr.exclude_summons(attr.per_battle(hs.flag_disabled(frames), bucketed=bucketed), battles, replays_removed=True)
+    events = {k: attr.event_records(attr.per_battle(logs[k], bucketed=bucketed), battles, k, replays_removed=True)
+              for k in EVENT_LOGS}
+    stats = hs.battle_hero_stats(attr.decode_roster(battles), rows, events, skill_dim)
+    return rec.encode_records(stats, battles, rec.HERO_RECORD)
+
+
+def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame, runs: DataFrame,
+                     skill_dim: DataFrame, bucketed: bool = False) -> DataFrame:
+    """``topic, key, value, battle_id`` of every output the battles' runs ask for."""
     b = battles_with_switches(battles, runs)
     jp = b.where("_jp").drop("_jp", "_stats")
     st = b.where("_stats").drop("_jp", "_stats")
-    out = []
-    jp_fields = rec.checked_battle_fields(jp)
-    jp_events = {k: attr.event_records(logs[k], jp, k, replays_removed=True) for k in EVENT_LOGS}
-    for kind, record in rec.EVENT_RECORDS.items():
-        out.append(rec.encode_records(jp_events[kind], jp, record, jp_fields))
-    for log, amount, total in hs.HERO_TOTALS:
-        running = tl.running_total(jp_events[log], amount, total)
-        out.append(rec.encode_records(running, jp, rec.RUNNING_RECORDS[log], jp_fields))
-    change_points = tl.frame_change_points(attr.exclude_summons(frames, jp, replays_removed=True))
-    out.append(rec.encode_records(rec.change_point_rows(change_points), jp, rec.CHANGE_POINT_RECORD, jp_fields))
-    out.append(wh.battle_records(st).select("topic", "key", "value", "battle_id"))
-    st_events = {k: attr.event_records(logs[k], st, k, replays_removed=True) for k in EVENT_LOGS}
-    st_frames = attr.exclude_summons(frames, st, replays_removed=True)
-    stats = hs.battle_hero_stats(attr.decode_roster(st), st_frames, st_events, skill_dim)
-    out.append(rec.encode_records(stats, st, rec.HERO_RECORD))
-    return reduce(DataFrame.unionByName, out)
-
-
-def partitioned_inputs(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Frames and the five logs, each row once, hash-partitioned on ``battle_id``."""
-    b = t.bucketed_by_battle
-    return attr.per_battle(t.frame_log, bucketed=b), {k: attr.per_battle(t.log(k), bucketed=b) for k in EVENT_LOGS}
+    return (change_point_records(frames, logs, jp, bucketed)
+            .unionByName(wh.battle_records(st).select("topic", "key", "value", "battle_id"))
+            .unionByName(hero_stat_records(frames, logs, st, skill_dim, bucketed)))
 
 
 def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole analysis over every battle and publish its records (files by topic), read back."""
     t = Tables(spark, tables_dir)
-    frames, logs = partitioned_inputs(t)
-    records = analysis_records(frames, logs, t.battles, t.run_requests, t.skill_dim)
+    records = analysis_records(t.frame_log, {k: t.log(k) for k in EVENT_LOGS}, t.battles, t.run_requests, t.skill_dim,
+                               t.bucketed_by_battle)
     path = new_output_dir(spark, "analysis_topics")
     wh.write_topic_records(records, path)
     return spark.read.schema("key string, value string, topic string").parquet(path).select("topic", "key", "value")
 
 
-def hero_stat_records(t: Tables) -> DataFrame:
-    """Per-hero statistics of every battle as BattleHero topic records."""
-    b = t.bucketed_by_battle
-    frames = attr.per_battle(hs.flag_disabled(t.frame_log), bucketed=b)
-    logs = {k: attr.per_battle(t.log(k), bucketed=b) for k in EVENT_LOGS}
-    ev = {k: attr.event_records(logs[k], t.battles, k, replays_removed=True) for k in EVENT_LOGS}
-    stats = hs.battle_hero_stats(attr.decode_roster(t.battles),
-                                 attr.exclude_summons(frames, t.battles, replays_removed=True), ev,
-                                 t.skill_dim)
-    return rec.encode_records(stats, t.battles, rec.HERO_RECORD)
-
-
 def load_hero_lines(spark: SparkSession, lines: DataFrame, path: str, table: str | None = None) -> DataFrame:
     """Shred landed hero-statistics lines (column ``value``) into the partitioned hero table at ``path``.
 
@@ -108,5 +99,6 @@ def load_hero_lines(spark: SparkSession, lines: DataFrame, path: str, table: str
 
 def load_battle_hero_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 69-column hero table, partitioned by pass and date, loaded from published hero records."""
-    lines = hero_stat_records(Tables(spark, tables_dir)).select("value")
-    return load_hero_lines(spark, lines, new_output_dir(spark, "battle_hero_table"))
+    t = Tables(spark, tables_dir)
+    records = hero_stat_records(t.frame_log, {k: t.log(k) for k in EVENT_LOGS}, t.battles, t.skill_dim, t.bucketed_by_battle)
+    return load_hero_lines(spark, records.select("value"), new_output_dir(spark, "battle_hero_table"))

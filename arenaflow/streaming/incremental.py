@@ -84,3 +84,17 @@ def final_result(spark: SparkSession, store: str, keys: list[str], schema: str |
     reader = spark.read.schema(schema) if schema else spark.read
     results = reader.parquet(p["results"])
     return results.join(latest, [*keys, VERSION], "left_semi").drop(VERSION)
+
+
+def compact(spark: SparkSession, store: str, into: str, keys: list[str]) -> None:
+    """Copy a store to the new folder ``into`` with few files and only the latest version of every key.
+
+    Run it between two runs of a stream; the next one continues in ``into`` with its old checkpoint.  The
+    old store is left to its owner to delete.
+    """
+    old, new = _paths(store), _paths(into)
+    spark.read.parquet(old["landed"]).repartition(BLOCK).write.partitionBy(BLOCK).parquet(new["landed"])
+    latest = spark.read.parquet(old["touched"]).groupBy(*keys, BLOCK).agg(F.max(VERSION).alias(VERSION))
+    latest.repartition(VERSION).write.partitionBy(VERSION).parquet(new["touched"])
+    results = spark.read.parquet(old["results"]).join(latest, [*keys, VERSION], "left_semi")
+    results.repartition(VERSION).write.partitionBy(VERSION).parquet(new["results"])

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from arenaflow.operators import attribution as attr
 from arenaflow.operators import records as rec
 from arenaflow.plans import analysis_jobs as aj
 from arenaflow.plans import hero_reports as hr
@@ -25,8 +25,7 @@ def _topic_counts(df):
 
 def _records(spark, runs):
     t = Tables(spark, tables_dir(DIR))
-    logs = {k: attr.per_battle(t.log(k)) for k in EVENT_LOGS}
-    return aj.analysis_records(attr.per_battle(t.frame_log), logs, t.battles, runs, t.skill_dim)
+    return aj.analysis_records(t.frame_log, {k: t.log(k) for k in EVENT_LOGS}, t.battles, runs, t.skill_dim)
 
 
 def _runs(spark, jp, stats):
@@ -62,6 +61,13 @@ def test_switches_choose_outputs(spark, expected, jp, stats):
     assert got == want
 
 
+def test_each_log_is_read_once_for_each_kind_of_output(spark):
+    leaves = _records(spark, _runs(spark, "1", "1"))._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).toString().startswith("Relation")]
+    read = Counter(scan.relation().location().rootPaths().mkString().rsplit("/", 1)[-1] for scan in scans)
+    assert {log: read[f"{log}.parquet"] for log in ("frame_log", *EVENT_LOGS)} == dict.fromkeys(("frame_log", *EVENT_LOGS), 2)
+
+
 def test_records_carry_every_key(spark):
     df = aj.analyze_battle_logs(spark, tables_dir(DIR))
     keys = {k: ["battle_gra_id", "proc_version", "nm_version", "list_version", "logtime"] + [f[0] for f in fields]

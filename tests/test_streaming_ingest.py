@@ -38,3 +38,6 @@ def test_twice_delivered_records_land_once(spark):
     assert sum(1 for r in rows if r.battle_gra_id is None) == 1
     days = sorted({(r.year, r.month, r.day) for r in rows if r.year})
     assert days == [("2026", "01", "01"), ("2026", "01", "02")]
+    rows = ingest.stored_batch(spark, spark.createDataFrame([(_record(4),)], "value string"), table, 99)
+    plan = ingest.landed_keys(ingest.read_table(spark, table), rows)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan  # only the partitions of the batch's own records are read

@@ -15,6 +15,7 @@ from pyspark.sql import Row
 from arenaflow.operators import attribution as attr
 from arenaflow.operators import timeline as tl
 from arenaflow.streaming import change_points as cp
+from arenaflow.streaming import incremental
 
 T0 = datetime.datetime(2026, 1, 1)
 HERO = 10000001
@@ -45,6 +46,11 @@ def test_late_row_replay_and_restart(spark):
     after_first = {r.frame: tuple(r.changed) for r in cp.change_points(spark, store).collect()}
     assert after_first[3] == ("hp",) and 4 not in after_first
 
+    compacted = os.path.join(base, "compacted")
+    incremental.compact(spark, store, compacted, cp.KEYS)
+    store = compacted  # the stream goes on in the compacted store
+    assert {r.frame: tuple(r.changed) for r in cp.change_points(spark, store).collect()} == after_first
+
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
     run()
     final = cp.change_points(spark, store)

@@ -13,6 +13,7 @@ from arenaflow.operators import matchups as mu
 from arenaflow.operators import timeline
 from arenaflow.operators import warehouse as wh
 from arenaflow.plans import analysis_jobs, outcome_jobs, warehouse_jobs
+from arenaflow.sources.tables import EVENT_LOGS, Tables
 
 from telemetry_tables import tables_dir
 
@@ -66,7 +67,9 @@ def test_a_lineup_has_ten_characters(spark):
 
 def test_hero_table_and_views_by_name(spark):
     d = tables_dir("sf0.001")
-    lines = analysis_jobs.hero_stat_records(analysis_jobs.Tables(spark, d)).select("value").limit(20)
+    t = Tables(spark, d)
+    records = analysis_jobs.hero_stat_records(t.frame_log, {k: t.log(k) for k in EVENT_LOGS}, t.battles, t.skill_dim)
+    lines = records.select("value").limit(20)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/heroes"
     stored = analysis_jobs.load_hero_lines(spark, lines, path, table="hero_statistics")
     by_name = spark.sql("select distinct proc_version, year, month, day from hero_statistics")
