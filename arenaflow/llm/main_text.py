@@ -1,8 +1,9 @@
 """Main text of web pages, found by scoring the page's element tree.
 
 Parsing builds a tree of elements. What is never article text is left out with all that it holds: scripts,
-styles, forms, menus, sidebars, page headers and footers, and elements whose class or id says notice, advert,
-comments and the like. Every paragraph then earns points for its length and its commas. It passes them on
+styles, menus, asides and footers. So are forms, page headers and elements whose class or id says notice, advert,
+comments and the like, unless they hold most of the article: such names also stand on wrappers of a whole page
+(``has-sidebar``) or of each of its parts (``page-widget``). Every paragraph then earns points for its length and its commas. It passes them on
 to its parent in full, to the grandparent by half, and less further up; an element's points are cut by the share of
 its text that is links. The best element is kept, with those of its siblings that have points in
 proportion, or that are paragraphs of plain text.
@@ -35,25 +36,29 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table td th div article section main body html button blockquote".split())
-LEFT_OUT = set("head script style noscript template nav aside footer form button input select textarea iframe object svg "
+LEFT_OUT = set("head script style noscript template nav aside footer button input select textarea iframe object svg "
                "canvas audio video dialog menu".split())
 # Names that mark what surrounds an article, as whole words of a class or id.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|recommended|related|replies|respond|"
     r"share|sharing|sidebar|social|sponsored|sponsor|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Those of them that mark text by others, which can be longer than the article.
+OTHER_VOICES = re.compile(r"comment|disqus|respond|replies|related|recommended|sponsor|ad", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 ARTICLES = {"article", "main"}
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
 START_SCORES = {"article": 25.0, "main": 20.0, "section": 5.0, "div": 5.0, "blockquote": 3.0, "pre": 3.0, "ul": -3.0, "ol": -3.0}
 SIBLING_SHARE = 0.2
+# Outside articles, so many characters show that a name stands on the main text, if that is most of the page's text.
+PROOF_CHARS = 250
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "score", "chars", "link_chars", "left_out")
+    __slots__ = ("tag", "parent", "parts", "score", "chars", "link_chars", "left_out", "mark")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool = False) -> None:
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, left_out: bool = False, mark: str = "") -> None:
+        self.tag, self.parent, self.left_out, self.mark = tag, parent, left_out, mark
         self.parts: list[Element | str] = []
         self.score, self.chars, self.link_chars = 0.0, 0, 0
 
@@ -75,30 +80,33 @@ class TreeBuilder(HTMLParser):
                 return
             element = element.parent
 
-    def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT:
-            return True
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """The word that says that an element surrounds the article, or nothing."""
         if tag in {"html", "body"} | ARTICLES:
-            return False
+            return ""
+        if tag == "form":
+            return tag
         if tag == "header":  # that of an article holds its title
             element = self.open
             while element is not None and element.tag not in ARTICLES:
                 element = element.parent
             if element is None:
-                return True
+                return tag
         for name, value in attrs:
-            if name in ("class", "id") and value and SURROUNDINGS.search(value):
-                return True
-            if name == "role" and value in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-        return False
+            if name in ("class", "id") and value and (found := SURROUNDINGS.search(value)):
+                return found[0].strip(" \t\r\n\f_-").lower()
+            if name == "role" and value in ROLES:
+                return value
+        return ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._close({"p"}, SCOPES)
         if tag in CLOSED_BY:
             self._close(CLOSED_BY[tag], SCOPES - CLOSED_BY[tag])
-        element = Element(tag, self.open, self._surrounds(tag, attrs))
+        hidden = tag not in {"html", "body"} | ARTICLES and any(
+            name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        element = Element(tag, self.open, tag in LEFT_OUT or hidden, self._mark(tag, attrs))
         self.open.parts.append(element)
         if tag not in VOID:
             self.open = element
@@ -123,6 +131,52 @@ def _kept(element: Element) -> Iterator[Element]:
             waiting.extend(part for part in reversed(element.parts) if isinstance(part, Element))
 
 
+def leave_out_surroundings(root: Element) -> None:
+    """Leave out the marked elements, except where the elements of one mark together hold most of the article.
+
+    The article is the text in article and main elements or else all text, links and text by others aside.
+    """
+    elements = list(_kept(root))
+    if not any(element.mark for element in elements):
+        return
+    inside: dict[int, tuple[bool, bool, bool]] = {}  # within a link, an article, text by others
+    sizes = {}
+    for element in elements:
+        link, article, other = inside.get(id(element.parent), (False, False, False))
+        link, article = link or element.tag == "a", article or element.tag in ARTICLES
+        other = other or bool(OTHER_VOICES.match(element.mark))
+        inside[id(element)] = link, article, other
+        own = 0 if link else sum(len(part.strip()) for part in element.parts if isinstance(part, str))
+        sizes[id(element)] = [own * (article and not other), own * (not other), own]
+    for element in reversed(elements[1:]):
+        above = sizes[id(element.parent)]
+        above[:] = map(sum, zip(above, sizes[id(element)]))
+    kind = next((i for i, size in enumerate(sizes[id(root)]) if size), 2)
+    total = sizes[id(root)][kind]
+    least = 0 if kind == 0 else min(PROOF_CHARS, total)
+
+    tops, refused = [root], []
+    while tops:
+        marked: dict[str, list[Element]] = {}
+        while tops:
+            for part in tops.pop().parts:
+                if isinstance(part, Element) and not part.left_out:
+                    if part.mark:
+                        marked.setdefault(part.mark, []).append(part)
+                    else:
+                        tops.append(part)
+        for group in marked.values():
+            size = sum(sizes[id(element)][kind] for element in group)
+            if size * 2 > total and size >= least:
+                tops += group
+            else:
+                refused += group
+    if total and sum(sizes[id(element)][kind] for element in refused) == total:
+        return  # they would surround nothing
+    for element in refused:
+        element.left_out = True
+
+
 def _measure(elements: list[Element]) -> None:
     """Count each element's characters of text and of links."""
     for element in reversed(elements):
@@ -145,6 +199,7 @@ def _density(element: Element) -> float:
 
 def best_elements(root: Element) -> list[Element]:
     """The element that holds the main text, with the siblings that belong to it, in page order."""
+    leave_out_surroundings(root)
     elements = list(_kept(root))
     _measure(elements)
     scored: dict[int, Element] = {}

@@ -25,6 +25,24 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='wrap has-sidebar'><article><p>{0}</article><div class=sidebar><p>Beside</div></div>",
+    "<form id=page><header>Site</header><div><p>{0}</div><div class=comments><p>By a reader: {0}{0}</div></form>",
+    "<div class=page-widget><p>{0}</div><p>(c) us</p>",
+    "<main><div class=has-banner><article><p>{0}</article></div><div id=comments><article><p>By a reader: {0}{0}</article></div></main>",
+])
+def test_names_on_wrappers_do_not_hide_the_article(page):
+    story = "A sentence of the story, with commas, that goes on. " * 8
+    text = main_text(page.format(story))
+    assert text.startswith(story.strip()) and "Beside" not in text and "reader" not in text
+
+
+def test_an_article_in_many_named_parts_is_whole():
+    parts = [f"Part {i} of the story, which goes on, and on, for a while, until it ends." for i in range(6)]
+    text = main_text("".join(f"<div class='page-widget'><p>{part}</p></div>" for part in parts))
+    assert text == "\n".join(parts)
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, "<p>a", "y"), (2, "<div>" * 2000 + "deep", None)], "page_id long, html string, text string")
     assert sorted(row.text for row in extract_text(pages).collect()) == ["", "a", "deep"]
