@@ -5,8 +5,8 @@ styles, menus, asides and footers. So are forms, page headers and elements whose
 comments and the like, unless they hold most of the article: such names also stand on wrappers of a whole page
 (``has-sidebar``) or of each of its parts (``page-widget``). Every paragraph then earns points for its length and its commas. It passes them on
 to its parent in full, to the grandparent by half, and less further up; an element's points are cut by the share of
-its text that is links. The best element is kept, with those of its siblings that have points in
-proportion, or that are paragraphs of plain text.
+its text that is links. If the best element lies in an article or main element, all of that is kept, save for
+blocks of links beside the article; otherwise the best element and all beside it that is not mostly links.
 
 Text is returned by blocks: white space inside a block becomes one space, and blocks are joined by line feeds.
 
@@ -49,7 +49,7 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dial
 ARTICLES = {"article", "main"}
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
 START_SCORES = {"article": 25.0, "main": 20.0, "section": 5.0, "div": 5.0, "blockquote": 3.0, "pre": 3.0, "ul": -3.0, "ol": -3.0}
-SIBLING_SHARE = 0.2
+LINK_SHARE = 0.25
 # Outside articles, so many characters show that a name stands on the main text, if that is most of the page's text.
 PROOF_CHARS = 250
 
@@ -197,8 +197,26 @@ def _density(element: Element) -> float:
     return element.link_chars / element.chars if element.chars else 0.0
 
 
-def best_elements(root: Element) -> list[Element]:
-    """The element that holds the main text, with the siblings that belong to it, in page order."""
+def _containers(element: Element | None) -> tuple[Element | None, Element | None]:
+    """The outermost main element around an element, and the outermost article inside that or else on the page."""
+    article = main = inside = None
+    while element is not None:
+        if element.tag == "article":
+            article = element
+        elif element.tag == "main":
+            main, inside = element, article
+        element = element.parent
+    return main, inside if main is not None else article
+
+
+def _beside(element: Element) -> list[Element | str]:
+    """The element and all beside it that is not left out and not mostly links, in page order."""
+    return [part for part in element.parent.parts if part is element or isinstance(part, str)
+            or not part.left_out and _density(part) < LINK_SHARE]
+
+
+def best_elements(root: Element) -> list[Element | str]:
+    """The element that holds the main text, with what belongs to it, in page order."""
     leave_out_surroundings(root)
     elements = list(_kept(root))
     _measure(elements)
@@ -219,17 +237,21 @@ def best_elements(root: Element) -> list[Element]:
     best = max(scored.values(), key=lambda element: element.score, default=root)
     if best.score <= 0:
         return [root]
+    main, article = _containers(best)
+    if main is not None and article is not None:
+        while article is not main:
+            article.parent.parts = _beside(article)
+            article = article.parent
+    if main is not None or article is not None:
+        return [main or article]
     while best.parent is not None and best.tag in PARAGRAPHS | {"ul", "ol", "dl", "table", "tbody", "tr"}:
         best = best.parent  # a list or table is part of an article, not the whole
     if best.parent is None:
         return [best]
-    least = max(10.0, best.score * SIBLING_SHARE)
-    return [part for part in best.parent.parts if isinstance(part, Element) and not part.left_out and (
-        part is best or part.score >= least and _density(part) < 0.25
-        or part.tag in PARAGRAPHS and part.chars > 0 and _density(part) < 0.25)]
+    return _beside(best)
 
 
-def blocks(elements: list[Element]) -> Iterator[str]:
+def blocks(elements: list[Element | str]) -> Iterator[str]:
     """Text of the elements, block by block."""
     run: list[str] = []
     for top in elements:

@@ -43,6 +43,19 @@ def test_an_article_in_many_named_parts_is_whole():
     assert text == "\n".join(parts)
 
 
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"), ("<div>", "</div>")])
+def test_short_parts_beside_a_long_section_are_kept(start, end):
+    long = "A sentence of the story, with commas, that goes on. " * 8
+    page = (f"{start}<div><h1>Title</h1></div>Opening words<section>{f'<p>{long}' * 9}</section><section><p>Short, last part.</section>"
+            f"<ul><li>a<li>b</ul><table><tr><td>1</table><figure><figcaption>Figure</figcaption></figure>{end}")
+    lines = main_text(page).split("\n")
+    assert lines == ["Title", "Opening words", *[long.strip()] * 9, "Short, last part.", "a", "b", "1", "Figure"]
+
+
+def test_link_lists_beside_the_article_are_not_text():
+    assert main_text("<main><h1>Title</h1><article><p>One, two, three</article><ul><li><a href=/>More</a></ul></main>") == "Title\nOne, two, three"
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, "<p>a", "y"), (2, "<div>" * 2000 + "deep", None)], "page_id long, html string, text string")
     assert sorted(row.text for row in extract_text(pages).collect()) == ["", "a", "deep"]
