@@ -3,16 +3,17 @@
 Terms of a text are its distinct lower-case words and its word stems, each stem once for every
 number of times it is repeated, up to ``STEM_REPEATS``: a few languages build insults by compounding,
 so that no whole word repeats but the stem does. Terms are hashed into ``BUCKETS`` buckets. Of these,
-the ones that depend on the label (chi-square test, family-wise error) enter the model, which learns
-a weight for each term and a factor vector whose inner products weigh every pair of terms, so that
-a combination can count for more, or less, than its parts.
+two kinds enter the model: those that depend on the label (chi-square test, family-wise error), and
+those of pairs that say more together than either of the two alone, such as a harmless word that insults
+only beside the name of a group. The model learns a weight for each term and a factor vector whose inner
+products weigh every pair of terms, so that a combination can count for more, or less, than its parts.
 
 Training runs on Spark over at most about ``sample_rows`` labelled rows, drawn by a hash of their id;
 scoring covers every row.
 
 Defined results: null and empty texts have no terms and get the model's base score. Labelled rows
 without a label or an id are left out; if a row is labelled more than once, one toxic label makes it
-toxic. Without labels of both kinds, or without any term that depends on them, every score is the share
+toxic. Without labels of both kinds, or without any such term, every score is the share
 of toxic labels (0 without labels). Input columns with the output's names are replaced.
 """
 
@@ -26,11 +27,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import UnivariateFeatureSelector
+from pyspark.ml.feature import UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType, StructType
 
 from arenaflow.llm.common import drop_worker_memory, text_of
 
@@ -38,6 +40,9 @@ BUCKETS = 1 << 18
 STEM_BYTES = 6
 STEM_REPEATS = 4
 REMEMBERED_TERMS = 300_000
+FALSE_FINDS = 0.01
+# Terms that one step of the search for pairs compares with as many others.
+PAIR_BLOCK = 512
 
 # ASCII letters lowered; other ASCII characters, digits aside, separate words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -65,12 +70,13 @@ def terms_of(text: str) -> Iterator[bytes]:
             yield b"%b %d" % (stem, repeat)
 
 
-def _vector(text: str) -> SparseVector:
+def _vector(text: str) -> tuple[SparseVector, bytes]:
     drop_worker_memory()
-    return SparseVector(BUCKETS, dict.fromkeys(map(bucket_of, terms_of(text)), 1.0))
+    vector = SparseVector(BUCKETS, dict.fromkeys(map(bucket_of, terms_of(text)), 1.0))
+    return vector, vector.indices.astype("<i4").tobytes()
 
 
-_term_vector = F.udf(_vector, VectorUDT(), useArrow=False)
+_term_vector = F.udf(_vector, StructType().add("terms", VectorUDT()).add("buckets", BinaryType()), useArrow=False)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
@@ -83,10 +89,71 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Dat
     return docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
+def _evidence(toxic: np.ndarray, rows: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of a bound on the chance of so many toxic rows, if their share were within low and high."""
+    share = toxic / np.maximum(rows, 1)
+    expected = np.clip(np.clip(share, low, high), 1e-6, 1 - 1e-6)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.nan_to_num(share * np.log(share / expected)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - expected)))
+    return rows * gain
+
+
+def paired_buckets(rows: DataFrame) -> set[int]:
+    """Buckets of the pairs whose rows are toxic more often, or less often, than those of either term and all rows.
+
+    ``rows`` (label, buckets) is the bounded training sample; every pair in it that could pass the test is counted.
+    """
+    sample = sorted(rows.select("label", "buckets").toLocalIterator(), key=lambda row: -row.label)
+    held = [np.frombuffer(row.buckets, "<i4") for row in sample]
+    n_rows, n_toxic = len(held), sum(row.label > 0 for row in sample)
+    toxic, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for i, buckets in enumerate(held):
+        total[buckets] += 1
+        toxic[buckets] += i < n_toxic
+    base = n_toxic / n_rows
+    share = toxic / np.maximum(total, 1)
+    high, low = np.maximum(share, base), np.minimum(share, base)
+    least = 2 * np.log(BUCKETS) - np.log(FALSE_FINDS)
+    # No pair has more toxic, or more clean, rows than each of its terms.
+    possible = np.flatnonzero((_evidence(toxic, toxic, high, low) >= least)
+                              | (_evidence(np.zeros(BUCKETS), total - toxic, high, low) >= least))
+    if len(possible) < 2:
+        return set()
+    column = np.full(BUCKETS, -1)
+    column[possible] = np.arange(len(possible))
+    bits = np.empty((len(possible), -(-n_rows // 8)), np.uint8)  # a bit for each row, toxic ones first
+    for byte in range(bits.shape[1]):
+        eight = np.zeros((len(possible), 8), bool)
+        for bit, buckets in enumerate(held[8 * byte:8 * byte + 8]):
+            present = column[buckets]
+            eight[present[present >= 0], bit] = True
+        bits[:, byte] = np.packbits(eight, axis=1)[:, 0]
+
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast((bits, high[possible], low[possible]))
+
+    def found(blocks: tuple[int, int]) -> list[int]:
+        bits, high, low = shared.value
+        one, other = (slice(start, start + PAIR_BLOCK) for start in blocks)
+        left, right = (np.unpackbits(bits[part], axis=1, count=n_rows).astype(np.float32) for part in (one, other))
+        toxic = left[:, :n_toxic] @ right[:, :n_toxic].T
+        together = toxic + left[:, n_toxic:] @ right[:, n_toxic:].T
+        passed = _evidence(toxic, together, np.maximum(high[one, None], high[other]), np.minimum(low[one, None], low[other])) >= least
+        return [*(np.flatnonzero(passed.any(axis=1)) + one.start).tolist(), *(np.flatnonzero(passed.any(axis=0)) + other.start).tolist()]
+
+    starts = range(0, len(possible), PAIR_BLOCK)
+    pairs = [(one, other) for one in starts for other in starts if one <= other]
+    try:
+        columns = context.parallelize(pairs, min(len(pairs), 4 * context.defaultParallelism)).flatMap(found).distinct().collect()
+    finally:
+        shared.unpersist()
+    return set(possible[columns].tolist()) if columns else set()
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, factor_size: int = 4,
         iterations: int = 100) -> Model:
     """Learn from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text)."""
-    rows = labelled_sample(docs, labels, sample_rows).select("label", _term_vector("text").alias("terms")).persist()
+    rows = labelled_sample(docs, labels, sample_rows).select("label", _term_vector("text").alias("of")).select("label", "of.*").persist()
     try:
         kinds = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
         share = kinds.get(1.0, 0) / max(sum(kinds.values()), 1)
@@ -95,13 +162,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, factor_si
             return constant
         selector = (UnivariateFeatureSelector(featuresCol="terms", outputCol="features", labelCol="label",
                                               selectionMode="fwe")
-                    .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(0.01).fit(rows))
-        if not selector.selectedFeatures:
+                    .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_FINDS).fit(rows))
+        selected = sorted({*selector.selectedFeatures} | paired_buckets(rows))
+        if not selected:
             return constant
+        features = VectorSlicer(inputCol="terms", outputCol="features", indices=selected).transform(rows)
         machine = FMClassifier(factorSize=factor_size, maxIter=iterations, stepSize=0.03, regParam=1e-3,
-                               seed=7).fit(selector.transform(rows).select("label", "features"))
-        return Model(float(machine.intercept), tuple(sorted(selector.selectedFeatures)), machine.linear.toArray(),
-                     machine.factors.toArray())
+                               seed=7).fit(features.select("label", "features"))
+        return Model(float(machine.intercept), tuple(selected), machine.linear.toArray(), machine.factors.toArray())
     finally:
         rows.unpersist()
 

@@ -93,6 +93,18 @@ def test_toxicity_learns_words_and_combinations(spark):
     assert scores[1000].score == scores[1001].score < 0.7
 
 
+def test_toxicity_learns_pairs_of_words_that_decide_nothing_alone(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(1200):  # made-up words; a text is toxic with both or neither
+        one, other = draw.random() < 0.5, draw.random() < 0.5
+        rows.append((i, _text(draw, 30) + " blarg" * one + " snerd" * other, int(one == other)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id < 800").select("doc_id", "toxic"))
+    held_out = toxicity.score(docs.where("doc_id >= 800"), model).collect()
+    assert sum(row.toxic == row.predicted for row in held_out) >= 0.95 * len(held_out)
+
+
 def test_toxicity_without_usable_labels_is_constant(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for labels in ([], [(1, 0)], [(1, None)]):
