@@ -2,7 +2,8 @@
 
 Terms of a text are its distinct lower-case words and its word stems, each stem once for every
 number of times it is repeated, up to ``STEM_REPEATS``: a few languages build insults by compounding,
-so that no whole word repeats but the stem does. Terms are hashed into ``BUCKETS`` buckets. Of these,
+so that no whole word repeats but the stem does. Where a script puts no spaces between words, every
+run of up to ``GRAM_CHARS`` characters is a term too, as words can start anywhere. Terms are hashed into ``BUCKETS`` buckets. Of these,
 two kinds enter the model: those that depend on the label (chi-square test, family-wise error), and
 those of pairs that say more together than either of the two alone, such as a harmless word that insults
 only beside the name of a group. The model learns a weight for each term and a factor vector whose inner
@@ -19,6 +20,7 @@ of toxic labels (0 without labels). Input columns with the output's names are re
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -39,6 +41,7 @@ from arenaflow.llm.common import drop_worker_memory, text_of
 BUCKETS = 1 << 18
 STEM_BYTES = 6
 STEM_REPEATS = 4
+GRAM_CHARS = 4
 REMEMBERED_TERMS = 300_000
 FALSE_FINDS = 0.01
 # Terms that one step of the search for pairs compares with as many others.
@@ -47,6 +50,10 @@ PAIR_BLOCK = 512
 # ASCII letters lowered; other ASCII characters, digits aside, separate words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters, without punctuation.
+_UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u0f40-\u0fbc\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u3005-\u3007\u3041-\u309f"
+                       "\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -68,6 +75,9 @@ def terms_of(text: str) -> Iterator[bytes]:
     for stem, times in Counter([word[:STEM_BYTES] for word in words]).items():
         for repeat in range(1, min(times, STEM_REPEATS) + 1):
             yield b"%b %d" % (stem, repeat)
+    if not text.isascii():
+        yield from {run[start:start + size].encode() for run in _UNSPACED.findall(text) for size in range(1, GRAM_CHARS + 1)
+                    for start in range(len(run) - size + 1)}
 
 
 def _vector(text: str) -> tuple[SparseVector, bytes]:

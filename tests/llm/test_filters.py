@@ -105,6 +105,20 @@ def test_toxicity_learns_pairs_of_words_that_decide_nothing_alone(spark):
     assert sum(row.toxic == row.predicted for row in held_out) >= 0.95 * len(held_out)
 
 
+def test_toxicity_sees_words_inside_text_without_spaces(spark):
+    draw = random.Random(4)
+    rows = []
+    for letters, insult in (("天地人山水火木金土日月年", "笨蛋"), ("กขคงจชซญดตถทนบปพ", "โง่")):  # made-up texts around mild insults
+        for _ in range(300):
+            toxic = draw.random() < 0.3
+            before, after = ("".join(draw.choices(letters, k=20)) for _ in range(2))
+            rows.append((len(rows), f"{before}，{after[:9]}{insult * toxic}{after[9:]}。", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id % 3 > 0").select("doc_id", "toxic"))
+    held_out = toxicity.score(docs.where("doc_id % 3 = 0"), model).collect()
+    assert sum(row.toxic == row.predicted for row in held_out) >= 0.95 * len(held_out)
+
+
 def test_toxicity_without_usable_labels_is_constant(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     for labels in ([], [(1, 0)], [(1, None)]):
