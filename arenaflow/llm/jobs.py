@@ -70,11 +70,19 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizers: str | Non
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives all pages, copies as revisits, and lists the records from their headers."""
+    """Archives all pages, copies as revisits, and lists the records as they were stored."""
     path = new_output_dir(spark, "archive")
     warc.write_archive(warc.page_records(read_documents(spark, tables_dir, "pages")), path)
+    return archived_pages(spark, path)
+
+
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Records of an archive of pages: responses measured by their stored payload, revisits from their headers."""
     page_id = lambda column: F.substring_index(column, ":", -1).try_cast("long")
-    return warc.read_archive(spark, path, payload=False).select(
+    responses = warc.read_archive(spark, path).where("record_type = 'response'").withColumns(
+        {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}).drop("payload")
+    revisits = warc.read_archive(spark, path, payload=False).where("record_type = 'revisit'")
+    return responses.unionByName(revisits).select(
         page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page_id("refers_to").alias("refers_to"))
 

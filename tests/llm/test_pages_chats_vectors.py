@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arenaflow.llm import chat_format, neighbours, warc
+from arenaflow.llm import chat_format, jobs, neighbours, warc
 from arenaflow.llm.main_text import extract_text, main_text
 from arenaflow.session import new_output_dir
 
@@ -78,6 +79,17 @@ def test_archive_round_trip_with_revisits_and_pushed_filters(spark):
     assert revisits.count() == 2 and "payload" not in revisits.columns
 
 
+def test_archived_pages_are_measured_by_what_is_stored(spark):
+    pages = spark.createDataFrame([(1, "u", "x" * 2000), (2, "u", "x" * 2000), (3, "u", "whole")], "page_id long, url string, html string")
+    path = new_output_dir(spark, "archive")
+    # Payloads cut on purpose, under the headers of the whole ones.
+    warc.write_archive(warc.page_records(pages).withColumn("payload", F.substring("payload", 1, 4)), path)
+    rows = {row.page_id: row for row in jobs.archived_pages(spark, path).collect()}
+    assert [rows[i].record_type for i in (1, 2, 3)] == ["revisit", "response", "response"]
+    assert [rows[i].payload_digest for i in (1, 2, 3)] == [hashlib.sha1(text).hexdigest() for text in (b"x" * 2000, b"xxxx", b"whol")]
+    assert rows[2].payload_bytes == rows[3].payload_bytes == 4
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     body = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
     record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/http\r\n"
