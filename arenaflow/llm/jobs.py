@@ -6,12 +6,14 @@ row per document or page, which are cheap to store and compare between runs.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm import byte_bpe, chat_format, decontaminate, license_scan, main_text, neighbours, simhash, token_files, toxicity, warc
+from arenaflow.llm import byte_bpe, chat_format, decontaminate, license_scan, main_text, merkle, neighbours, packing, simhash, token_files, toxicity, vector_codes, warc
 from arenaflow.session import new_output_dir
-from arenaflow.llm.common import read_documents, tokenizer_file
+from arenaflow.llm.common import read_documents, stored, tokenizer_file
 
 
 def byte_bpe_digests(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -118,3 +120,33 @@ def license_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth vector."""
     return neighbours.nearest(read_documents(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2048 tokens."""
+    pieces = packing.encode_pieces(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json", tokenizers),
+                                   end_id=0, capacity=2048)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", token_files.ids_checksum("ids").alias("ids_crc32")), 2048)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in a Merkle manifest, and whether it still fits after some lengths were tampered with."""
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    digest = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaves = read_documents(spark, tables_dir).select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+        F.when(tampered & F.col("n_chars").isNotNull(), digest(F.col("n_chars") + 1)).alias("tampered"))
+    return merkle.manifest(leaves, "lang", "doc_id", replacement="tampered").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of every vector, its error, and the error of all vectors with its label."""
+    coded, codebooks = vector_codes.compress(read_documents(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stored(coded.withColumn("label", F.struct("label")), "codes")  # a struct is never null itself, so null labels join
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    entries = ",".join(str(component) for book in codebooks for component in book.ravel().tolist())
+    return coded.join(by_label, "label").select(
+        "vec_id", F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
