@@ -14,12 +14,13 @@ scoring covers every row.
 
 Defined results: null and empty texts have no terms and get the model's base score. Labelled rows
 without a label or an id are left out; if a row is labelled more than once, one toxic label makes it
-toxic. Without labels of both kinds, or without any such term, every score is the share
+toxic, and of documents that repeat an id one text is learnt. Without labels of both kinds, or without any such term, every score is the share
 of toxic labels (0 without labels). Input columns with the output's names are replaced.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -28,15 +29,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
-from arenaflow.llm.common import drop_worker_memory, text_of
+from arenaflow.llm.common import drop_worker_memory, stored, text_of
 
 BUCKETS = 1 << 18
 STEM_BYTES = 6
@@ -44,8 +45,10 @@ STEM_REPEATS = 4
 GRAM_CHARS = 4
 REMEMBERED_TERMS = 300_000
 FALSE_FINDS = 0.01
-# Terms that one step of the search for pairs compares with as many others.
+# The search for pairs compares so many terms with as many others at once, and keeps so many such blocks in a task.
 PAIR_BLOCK = 512
+SLICE_BLOCKS = 16
+ROWS_TOGETHER = 256
 
 # ASCII letters lowered; other ASCII characters, digits aside, separate words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -80,23 +83,41 @@ def terms_of(text: str) -> Iterator[bytes]:
                     for start in range(len(run) - size + 1)}
 
 
-def _vector(text: str) -> tuple[SparseVector, bytes]:
+@arrow_udf(ArrayType(IntegerType()))
+def _buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Distinct buckets of the terms of each text."""
     drop_worker_memory()
-    vector = SparseVector(BUCKETS, dict.fromkeys(map(bucket_of, terms_of(text)), 1.0))
-    return vector, vector.indices.astype("<i4").tobytes()
-
-
-_term_vector = F.udf(_vector, StructType().add("terms", VectorUDT()).add("buckets", BinaryType()), useArrow=False)
+    for texts in batches:
+        yield pa.array([sorted(set(map(bucket_of, terms_of(text.as_py())))) for text in texts], pa.list_(pa.int32()))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
-    """At most about ``sample_rows`` labelled texts, as (text, label)."""
+    """At most about ``sample_rows`` labelled texts, one for each id, as (text, label)."""
     known = (labels.where("toxic is not null and doc_id is not null")
              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label")))
-    share = min(1.0, sample_rows / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = sample_rows / max(known.count(), 1)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 50)) < share * (1 << 50))
     # The draw is bounded by sample_rows, so it can be broadcast whatever the size of the corpus.
-    return docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(drawn), "doc_id").select("text", "label")
+    return (docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(drawn), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label"))
+
+
+def _counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows, and how many toxic rows, hold each bucket."""
+    total, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    found = rows.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
+    counts = found.toArrow()  # at most one row for each bucket
+    total[counts["bucket"].to_numpy()], toxic[counts["bucket"].to_numpy()] = counts["rows"].to_numpy(), counts["toxic"].to_numpy()
+    return total, toxic
+
+
+def dependent_buckets(total: np.ndarray, toxic: np.ndarray, n_rows: int, n_toxic: int) -> set[int]:
+    """Buckets that depend on the label by a chi-square test; at most ``FALSE_FINDS`` chance of any false one."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        statistic = n_rows * (toxic * n_rows - total * n_toxic) ** 2 / (total * (n_rows - total) * n_toxic * (n_rows - n_toxic))
+    chance = lambda value: math.erfc(math.sqrt(value / 2))  # one degree of freedom
+    return {bucket for bucket in np.flatnonzero(np.nan_to_num(statistic, posinf=0) > 1).tolist()
+            if chance(statistic[bucket]) < FALSE_FINDS / BUCKETS}
 
 
 def _evidence(toxic: np.ndarray, rows: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -108,18 +129,40 @@ def _evidence(toxic: np.ndarray, rows: np.ndarray, high: np.ndarray, low: np.nda
     return rows * gain
 
 
-def paired_buckets(rows: DataFrame) -> set[int]:
+def _term_bits(place_of: np.ndarray, n_blocks: int):
+    """For each block of terms and each few rows (label, buckets): a bit for every term and row, toxic rows first."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_worker_memory()
+        part = 0
+        for start, batch in ((start, batch) for batch in batches for start in range(0, batch.num_rows, ROWS_TOGETHER)):
+            few = batch.slice(start, ROWS_TOGETHER)
+            label = few.column("label").to_numpy()
+            order = np.argsort(-label, kind="stable")
+            held = np.zeros((PAIR_BLOCK * n_blocks, len(order)), bool)
+            for row, at in enumerate(order.tolist()):
+                places = place_of[few.column("buckets")[at].values.to_numpy()]
+                held[places[places >= 0], row] = True
+            bits = np.packbits(held, axis=1).reshape(n_blocks, -1)
+            same = lambda value, kind: pa.repeat(pa.scalar(value, kind), n_blocks)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(np.arange(n_blocks), pa.int32()), "part": same((TaskContext.get().partitionId() << 32) + part, pa.int64()),
+                "n_rows": same(len(order), pa.int32()), "n_toxic": same(int((label > 0).sum()), pa.int32()),
+                "bits": pa.array([block.tobytes() for block in bits], pa.binary())})
+            part += 1
+
+    return pack
+
+
+def _unpacked(bits: bytes, n_rows: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, np.uint8).reshape(PAIR_BLOCK, -1), axis=1, count=n_rows).astype(np.float32)
+
+
+def paired_buckets(rows: DataFrame, total: np.ndarray, toxic: np.ndarray, n_rows: int, n_toxic: int) -> set[int]:
     """Buckets of the pairs whose rows are toxic more often, or less often, than those of either term and all rows.
 
-    ``rows`` (label, buckets) is the bounded training sample; every pair in it that could pass the test is counted.
+    ``rows`` (label, buckets) is the bounded training sample; every pair in it that could pass the test is counted,
+    a block of terms against ``SLICE_BLOCKS`` others at a time, which bounds what a task holds.
     """
-    sample = sorted(rows.select("label", "buckets").toLocalIterator(), key=lambda row: -row.label)
-    held = [np.frombuffer(row.buckets, "<i4") for row in sample]
-    n_rows, n_toxic = len(held), sum(row.label > 0 for row in sample)
-    toxic, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for i, buckets in enumerate(held):
-        total[buckets] += 1
-        toxic[buckets] += i < n_toxic
     base = n_toxic / n_rows
     share = toxic / np.maximum(total, 1)
     high, low = np.maximum(share, base), np.minimum(share, base)
@@ -129,59 +172,65 @@ def paired_buckets(rows: DataFrame) -> set[int]:
                               | (_evidence(np.zeros(BUCKETS), total - toxic, high, low) >= least))
     if len(possible) < 2:
         return set()
-    column = np.full(BUCKETS, -1)
-    column[possible] = np.arange(len(possible))
-    bits = np.empty((len(possible), -(-n_rows // 8)), np.uint8)  # a bit for each row, toxic ones first
-    for byte in range(bits.shape[1]):
-        eight = np.zeros((len(possible), 8), bool)
-        for bit, buckets in enumerate(held[8 * byte:8 * byte + 8]):
-            present = column[buckets]
-            eight[present[present >= 0], bit] = True
-        bits[:, byte] = np.packbits(eight, axis=1)[:, 0]
-
-    context = rows.sparkSession.sparkContext
-    shared = context.broadcast((bits, high[possible], low[possible]))
-
-    def found(blocks: tuple[int, int]) -> list[int]:
-        bits, high, low = shared.value
-        one, other = (slice(start, start + PAIR_BLOCK) for start in blocks)
-        left, right = (np.unpackbits(bits[part], axis=1, count=n_rows).astype(np.float32) for part in (one, other))
-        toxic = left[:, :n_toxic] @ right[:, :n_toxic].T
-        together = toxic + left[:, n_toxic:] @ right[:, n_toxic:].T
-        passed = _evidence(toxic, together, np.maximum(high[one, None], high[other]), np.minimum(low[one, None], low[other])) >= least
-        return [*(np.flatnonzero(passed.any(axis=1)) + one.start).tolist(), *(np.flatnonzero(passed.any(axis=0)) + other.start).tolist()]
-
-    starts = range(0, len(possible), PAIR_BLOCK)
-    pairs = [(one, other) for one in starts for other in starts if one <= other]
-    try:
-        columns = context.parallelize(pairs, min(len(pairs), 4 * context.defaultParallelism)).flatMap(found).distinct().collect()
-    finally:
-        shared.unpersist()
-    return set(possible[columns].tolist()) if columns else set()
+    n_blocks = -(-len(possible) // PAIR_BLOCK)
+    place_of = np.full(BUCKETS, -1, np.int32)
+    place_of[possible] = np.arange(len(possible))
+    blocks = stored(rows.mapInArrow(_term_bits(place_of, n_blocks), "block int, part long, n_rows int, n_toxic int, bits binary"), "term_bits")
+    high, low = (np.pad(bound[possible], (0, PAIR_BLOCK * n_blocks - len(possible)), constant_values=base) for bound in (high, low))
+
+    def search(first: int) -> set[int]:
+        others: dict[int, dict[int, bytes]] = {}
+        for row in blocks.where(F.col("block").between(first, first + SLICE_BLOCKS - 1)).select("block", "part", "bits").toLocalIterator():
+            others.setdefault(row.block, {})[row.part] = bytes(row.bits)
+        shared = rows.sparkSession.sparkContext.broadcast(others)
+
+        def compare(own: pa.Table) -> pa.Table:
+            one, found = own["block"][0].as_py(), set()
+            rows_of = slice(PAIR_BLOCK * one, PAIR_BLOCK * (one + 1))
+            for other, parts in shared.value.items():
+                if other < one:
+                    continue
+                both, toxic = np.zeros((2, PAIR_BLOCK, PAIR_BLOCK), np.float32)
+                for part, size, n_toxic, bits in zip(*(own[name].to_pylist() for name in ("part", "n_rows", "n_toxic", "bits"))):
+                    left, right = _unpacked(bits, size), _unpacked(parts[part], size)
+                    toxic += left[:, :n_toxic] @ right[:, :n_toxic].T
+                    both += left @ right.T
+                theirs = slice(PAIR_BLOCK * other, PAIR_BLOCK * (other + 1))
+                passed = _evidence(toxic, both, np.maximum(high[rows_of, None], high[theirs]), np.minimum(low[rows_of, None], low[theirs])) >= least
+                found.update((np.flatnonzero(passed.any(axis=1)) + rows_of.start).tolist(), (np.flatnonzero(passed.any(axis=0)) + theirs.start).tolist())
+            return pa.table({"place": pa.array(sorted(found), pa.int32())})
+
+        try:
+            return {row.place for row in blocks.groupBy("block").applyInArrow(compare, "place int").distinct().collect()}
+        finally:
+            shared.unpersist()
+
+    places = set().union(*(search(first) for first in range(0, n_blocks, SLICE_BLOCKS)))
+    return set(possible[sorted(places)].tolist()) if places else set()
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, factor_size: int = 4,
         iterations: int = 100) -> Model:
     """Learn from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text)."""
-    rows = labelled_sample(docs, labels, sample_rows).select("label", _term_vector("text").alias("of")).select("label", "of.*").persist()
-    try:
-        kinds = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-        share = kinds.get(1.0, 0) / max(sum(kinds.values()), 1)
-        constant = Model(float(np.log(max(share, 1e-9) / max(1 - share, 1e-9))), (), np.zeros(0), np.zeros((0, 1)))
-        if len(kinds) < 2:
-            return constant
-        selector = (UnivariateFeatureSelector(featuresCol="terms", outputCol="features", labelCol="label",
-                                              selectionMode="fwe")
-                    .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(FALSE_FINDS).fit(rows))
-        selected = sorted({*selector.selectedFeatures} | paired_buckets(rows))
-        if not selected:
-            return constant
-        features = VectorSlicer(inputCol="terms", outputCol="features", indices=selected).transform(rows)
-        machine = FMClassifier(factorSize=factor_size, maxIter=iterations, stepSize=0.03, regParam=1e-3,
-                               seed=7).fit(features.select("label", "features"))
-        return Model(float(machine.intercept), tuple(selected), machine.linear.toArray(), machine.factors.toArray())
-    finally:
-        rows.unpersist()
+    rows = stored(labelled_sample(docs, labels, sample_rows).select("label", _buckets("text").alias("buckets")), "toxicity_sample")
+    kinds = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
+    n_rows, n_toxic = sum(kinds.values()), kinds.get(1.0, 0)
+    share = n_toxic / max(n_rows, 1)
+    constant = Model(float(np.log(max(share, 1e-9) / max(1 - share, 1e-9))), (), np.zeros(0), np.zeros((0, 1)))
+    if len(kinds) < 2:
+        return constant
+    total, toxic = _counts(rows)
+    selected = sorted(dependent_buckets(total, toxic, n_rows, n_toxic) | paired_buckets(rows, total, toxic, n_rows, n_toxic))
+    if not selected:
+        return constant
+    place_of = {bucket: place for place, bucket in enumerate(selected)}
+
+    def vector(buckets: list[int]) -> SparseVector:
+        return SparseVector(len(place_of), {place_of[bucket]: 1.0 for bucket in buckets if bucket in place_of})
+
+    features = rows.select("label", F.udf(vector, VectorUDT(), useArrow=False)("buckets").alias("features"))
+    machine = FMClassifier(factorSize=factor_size, maxIter=iterations, stepSize=0.03, regParam=1e-3, seed=7).fit(features)
+    return Model(float(machine.intercept), tuple(selected), machine.linear.toArray(), machine.factors.toArray())
 
 
 class _Columns(dict):
