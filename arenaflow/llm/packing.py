@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from arenaflow.llm.common import stored, text_of, worker_memory
+from arenaflow.llm.common import byte_alphabet, stored, text_of, worker_memory
 
 BLOCK_PIECES = 4096
 ISLANDS = 3
@@ -46,14 +46,6 @@ PLAIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _rare_space = re.compile("[\t\r\v\f\x85\xa0  -     　]").search
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable Latin-1 ones for themselves,
-    the others in order for the characters from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(printable)]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class ByteLevelEncoder:
     """Ids as the tokenizers library gives them for a byte-level BPE vocabulary, at a fraction of its time."""
 

@@ -17,17 +17,19 @@ repeat an id keep their own texts, ordered by a hash of the text.
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from arenaflow.llm.common import stored, text_of, worker_memory
+from arenaflow.llm.common import byte_alphabet, stored, text_of, worker_memory
 
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 48
@@ -52,6 +54,26 @@ SEPARATORS = "\x1c", "\x1d", "\x1e", "\x1f"
 _words = re.compile(r"[^ \t\n\r]+").findall
 
 
+def letter_encoder(tokenizer: Tokenizer):
+    """Encodes lower-case words of letters, joined by spaces, like ``tokenizer`` but several times faster.
+
+    A space after a word stands for the mark at its end. The vocabulary numbers letters with that mark before any
+    longer token, so the space joins the last letter first.
+    """
+    byte_of = byte_alphabet()
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[c] for c in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END): i
+             for token, i in tokenizer.get_vocab(with_added_tokens=True).items() if token not in special}
+    encode = tiktoken.Encoding("letters", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def letter_ids(words: str) -> np.ndarray:
+        if unicodedata.is_normalized("NFC", words):
+            return np.array(encode(words + " ") if words else [], "<u4")
+        return np.array(tokenizer.encode(words, add_special_tokens=False).ids, "<u4")
+
+    return letter_ids
+
+
 class WordIds:
     """Packed little-endian ids of texts, word by word.
 
@@ -61,6 +83,7 @@ class WordIds:
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.letter_ids = letter_encoder(self.tokenizer)
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocab.values()) + 1, bool)
         self.closes[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
@@ -88,7 +111,7 @@ class WordIds:
                 new.append(core)
             else:
                 learnt[core] = packed
-        ids = self._ids(" ".join(new))
+        ids = self.letter_ids(" ".join(new))
         stops = np.flatnonzero(self.closes[ids]) + 1
         if len(stops) == len(new):
             packed, at = ids.tobytes(), 0
