@@ -13,9 +13,10 @@ import argparse
 import inspect
 import sys
 
-from arenaflow.plans import analysis_jobs, hero_reports, matchup_jobs, outcome_jobs, timelines, warehouse_jobs
+from arenaflow.plans import (analysis_jobs, balance_reports, catalog_jobs, hero_reports, matchup_jobs, outcome_jobs, run_jobs,
+                             timelines, warehouse_jobs)
 
-MODULES = (hero_reports, timelines, matchup_jobs, outcome_jobs, warehouse_jobs, analysis_jobs)
+MODULES = (hero_reports, timelines, matchup_jobs, outcome_jobs, warehouse_jobs, analysis_jobs, balance_reports, run_jobs, catalog_jobs)
 
 
 def _is_job(fn) -> bool:

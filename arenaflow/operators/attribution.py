@@ -58,21 +58,22 @@ def per_battle(rows: DataFrame, key: list[str] = EVENT_KEY, bucketed: bool = Fal
     return drop_replays(rows, key).repartition("battle_id")
 
 
-def attribute_events(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False) -> DataFrame:
+def attribute_events(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False,
+                     keep_unowned: bool = False) -> DataFrame:
     """Events of ``kind`` with their owner's ``side`` and ``actor_id``.
 
     Events whose owner position names no hero (off the board, an empty slot,
     or a battle missing from the header table) are dropped here and reported
-    by :func:`event_rejects`.
+    by :func:`event_rejects`.  With ``keep_unowned`` those of known battles
+    are kept, with null ``side`` and ``actor_id``.
     """
     owner = F.col(OWNER_POSITION[kind])
-    actor = hero_at(F.col("heroes"), owner)
-    return ((log if replays_removed else drop_replays(log))
-            .join(battle_rosters(battles), "battle_id", "inner")
-            .withColumn("actor_id", actor)
-            .where(F.col("actor_id").isNotNull())
-            .withColumn("side", side_of(owner))
-            .drop("heroes"))
+    owned = ((log if replays_removed else drop_replays(log))
+             .join(battle_rosters(battles), "battle_id", "inner")
+             .withColumn("actor_id", hero_at(F.col("heroes"), owner)))
+    if not keep_unowned:
+        owned = owned.where(F.col("actor_id").isNotNull())
+    return owned.withColumn("side", F.when(F.col("actor_id").isNotNull(), side_of(owner))).drop("heroes")
 
 
 def event_rejects(logs: dict[str, DataFrame], battles: DataFrame) -> DataFrame:
@@ -125,10 +126,11 @@ EVENT_RECORD_COLUMNS = {
 }
 
 
-def event_records(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False) -> DataFrame:
+def event_records(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False,
+                  keep_unowned: bool = False) -> DataFrame:
     """Attributed events of one log, projected to the event record of that log."""
     columns = [F.expr(c) for c in EVENT_RECORD_COLUMNS[kind]]
-    return attribute_events(log, battles, kind, replays_removed).select(*columns)
+    return attribute_events(log, battles, kind, replays_removed, keep_unowned).select(*columns)
 
 
 def battle_summary(battles: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Each record starts with five common fields (the battle key text, the pass,
 the simulation version, the list version and the run time), followed by the
 fields of its kind.  Fields are either JSON integers (null becomes 0) or
 text (null becomes '', booleans are ``true``/``false``, doubles are written
-in plain decimal).  Every key is present in every record.
+in plain decimal).  Every key is present in every record.  With ``typed_nulls``
+a null becomes the text of its type's default instead: ``0``, ``0.0``, ``false`` or ''.
 """
 
 from __future__ import annotations
@@ -79,9 +80,9 @@ HERO_RECORD = ("BattleHero", _hero_record_fields())
 COMMON_FIELDS = ["battle_gra_id", "proc_version", "nm_version", "list_version", "logtime"]
 
 
-def battle_fields(battles: DataFrame) -> DataFrame:
-    """``battle_id`` and the five common record fields of each battle."""
-    return battles.select("battle_id", battle_key(battles).alias("battle_gra_id"),
+def battle_fields(battles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``battle_id``, the columns of ``keep`` and the five common record fields of each battle."""
+    return battles.select("battle_id", *keep, battle_key(battles).alias("battle_gra_id"),
                           *[F.coalesce(F.trim(c), F.lit("")).alias(c)
                             for c in ("proc_version", "nm_version", "list_version")],
                           F.coalesce(F.col("logtime").cast("string"), F.lit("")).alias("logtime"))
@@ -96,50 +97,60 @@ def _is_double(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType))
 
 
-def _field(df: DataFrame, column: str, kind: str, double_texts: dict[str, Column]) -> Column:
+def _null_text(dtype: T.DataType, typed_nulls: bool) -> Column:
+    defaults = {T.DoubleType: "0.0", T.FloatType: "0.0", T.BooleanType: "false", T.IntegerType: "0", T.LongType: "0"}
+    return F.lit(defaults.get(type(dtype), "") if typed_nulls else "")
+
+
+def _field(df: DataFrame, column: str, kind: str, double_texts: dict[str, Column], typed_nulls: bool) -> Column:
     if kind == INT:
         return json_int_field(F.col(column).cast("int"))
-    if column in double_texts:
-        return F.coalesce(double_texts[column], F.lit(""))
-    return F.coalesce(text_value(F.col(column), df.schema[column].dataType), F.lit(""))
+    dtype = df.schema[column].dataType
+    text = double_texts[column] if column in double_texts else text_value(F.col(column), dtype)
+    return F.coalesce(text, _null_text(dtype, typed_nulls))
 
 
-def _value(joined: DataFrame, fields: list[tuple[str, str, str]], double_texts: dict[str, Column]) -> Column:
+def _value(joined: DataFrame, fields: list[tuple[str, str, str]], double_texts: dict[str, Column],
+           typed_nulls: bool) -> Column:
     """JSON text of a record over rows that carry its columns and the common fields."""
     return F.to_json(F.struct(*[F.col(c) for c in COMMON_FIELDS],
-                              *[_field(joined, col, t, double_texts).alias(key) for key, col, t in fields]))
+                              *[_field(joined, col, t, double_texts, typed_nulls).alias(key) for key, col, t in fields]))
 
 
 def _topic(record: tuple[str, list]) -> Column:
     return F.lit(f"{TOPIC_PREFIX}_{record[0]}")
 
 
-def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list]) -> DataFrame:
+def encode_records(rows: DataFrame, battles: DataFrame, record: tuple[str, list], keep: tuple[str, ...] = (),
+                   typed_nulls: bool = False) -> DataFrame:
     """``topic, key, value, battle_id`` for rows that carry ``battle_id`` and the record's columns.
 
+    Battle columns named in ``keep`` come after these.
+
     The common fields come from a join with the battle table on
     ``battle_id``; a battle table small enough is broadcast, otherwise both
     sides meet in a sort-merge join on that key.
     """
-    joined = rows.join(battle_fields(battles), "battle_id", "inner")
+    joined = rows.join(battle_fields(battles, keep), "battle_id", "inner")
     doubles = [col for _, col, t in record[1] if t == TEXT and _is_double(joined, col)]
     double_texts = {}
     if len(doubles) > _WIDE_RECORD_DOUBLES:
         joined = joined.withColumn("_double_texts", plain_double_texts([F.col(c) for c in doubles]))
         double_texts = {c: F.col("_double_texts")[i] for i, c in enumerate(doubles)}
     return joined.select(_topic(record).alias("topic"), F.lit(None).cast("string").alias("key"),
-                         _value(joined, record[1], double_texts).alias("value"), "battle_id")
+                         _value(joined, record[1], double_texts, typed_nulls).alias("value"), "battle_id", *keep)
 
 
 def encode_both(rows: DataFrame, battles: DataFrame, always: tuple[str, list], sometimes: tuple[str, list],
-                condition: Column) -> DataFrame:
+                condition: Column, keep: tuple[str, ...] = (), typed_nulls: bool = False) -> DataFrame:
     """:func:`encode_records` for two narrow records of each row in one pass, the second where ``condition`` holds."""
-    joined = (rows.join(battle_fields(battles), "battle_id", "inner")
+    joined = (rows.join(battle_fields(battles, keep), "battle_id", "inner")
               .withColumn("_second", F.explode(F.array(F.lit(False), F.lit(True))))
               .where(~F.col("_second") | condition))
     choose = lambda one, other: F.when(F.col("_second"), other).otherwise(one)
     return joined.select(choose(_topic(always), _topic(sometimes)).alias("topic"), F.lit(None).cast("string").alias("key"),
-                         choose(_value(joined, always[1], {}), _value(joined, sometimes[1], {})).alias("value"), "battle_id")
+                         choose(_value(joined, always[1], {}, typed_nulls),
+                                _value(joined, sometimes[1], {}, typed_nulls)).alias("value"), "battle_id", *keep)
 
 
 def change_point_rows(change_points: DataFrame) -> DataFrame:

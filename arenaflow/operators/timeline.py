@@ -63,6 +63,31 @@ def frame_change_points(hero_frames: DataFrame) -> DataFrame:
     return out.where(F.size("changed") > 0)
 
 
+def restore_frame_states(change_points: DataFrame) -> DataFrame:
+    """Each change point with its hero's full state: every field, and the sorted ids of the effects present.
+
+    A field keeps the value, which may be null, of the latest row that lists it as changed. The effects are put
+    together from their spells: an effect is present from the row where it appears to the one where it vanishes, so
+    the work grows with the effects in the output, not with the square of a hero's rows.
+    """
+    w = hero_window()
+    scalars = [c for c in TRACKED_FIELDS if c != "buff_effects"]
+    latest = lambda c: F.last(F.when(F.array_contains("changed", c), F.struct(c)), ignorenulls=True).over(w)
+    numbered = change_points.withColumn("_row", F.row_number().over(w))
+    changes = numbered.select(*HERO_KEY, "_row", F.inline(first_entries(effect_entries(F.col("buff_effects")))))
+    appeared = (F.col("_row") == 1) | (F.col("count") != 0)  # a first row lists the effects with their stacks
+    until = F.lead("_row").over(Window.partitionBy(*HERO_KEY, "effect_id").orderBy("_row"))
+    last = numbered.groupBy(*HERO_KEY).agg(F.max("_row").alias("_last"))
+    present = (changes.select(*HERO_KEY, "effect_id", "_row", appeared.alias("_appeared"), until.alias("_until")).where("_appeared")
+               .join(last, HERO_KEY)
+               .select(*HERO_KEY, "effect_id", F.explode(F.sequence("_row", F.coalesce(F.col("_until") - 1, "_last"))).alias("_row"))
+               .groupBy(*HERO_KEY, "_row").agg(F.array_sort(F.collect_set("effect_id")).alias("effect_ids")))
+    return (numbered.select(*HERO_KEY, "seq", "frame", "_row", *[latest(c).alias(f"_{c}") for c in scalars])
+            .join(present, [*HERO_KEY, "_row"], "left")
+            .select("battle_id", "seq", "side", "actor_id", "frame", *[F.col(f"_{c}.{c}").alias(c) for c in scalars],
+                    F.coalesce("effect_ids", _no_ids()).alias("effect_ids")))
+
+
 def effect_transitions(hero_frames: DataFrame) -> DataFrame:
     """One row per hero row and effect id whose presence changed: 1 appeared, 0 vanished."""
     w = hero_window()

@@ -47,8 +47,8 @@ def battle_key(df: DataFrame) -> Column:
     return row_key(*[F.col(c) for c in BATTLE_KEY])
 
 
-def battle_records(battles: DataFrame) -> DataFrame:
-    """Battle summaries as topic records: ``topic, key, value, battle_gra_id, battle_id``.
+def battle_records(battles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Battle summaries as topic records: ``topic, key, value, battle_gra_id, battle_id``, and the columns of ``keep``.
 
     The value is JSON with every field present; ``result`` and
     ``last_frame`` are integers and everything else text, with wire defaults
@@ -67,17 +67,19 @@ def battle_records(battles: DataFrame) -> DataFrame:
               *[F.coalesce(heroes[i].cast("string"), F.lit("")).alias(f"fightActor{i + 1}") for i in range(10)]]
     return battles.select(
         F.lit(f"{TOPIC_PREFIX}_Battle").alias("topic"), F.lit(None).cast("string").alias("key"),
-        F.to_json(F.struct(*fields)).alias("value"), battle_key(battles).alias("battle_gra_id"), "battle_id")
+        F.to_json(F.struct(*fields)).alias("value"), battle_key(battles).alias("battle_gra_id"), "battle_id", *keep)
 
 
 def write_topic_records(records: DataFrame, path: str | None = None,
-                        kafka_options: dict[str, str] | None = None) -> None:
-    """Publish ``topic, key, value`` rows: to Kafka when options are given, else as files by topic."""
-    cols = records.select("topic", "key", "value")
+                        kafka_options: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> None:
+    """Publish ``topic, key, value`` rows: to Kafka when options are given, else as files by topic.
+
+    Files also carry the columns of ``keep``.
+    """
     if kafka_options:
-        cols.write.format("kafka").options(**kafka_options).save()
+        records.select("topic", "key", "value").write.format("kafka").options(**kafka_options).save()
     else:
-        cols.write.mode("append").partitionBy("topic").parquet(path)
+        records.select("topic", "key", "value", *keep).write.mode("append").partitionBy("topic").parquet(path)
 
 
 # Top-level text fields of a landed battle record that the battle table keeps.
@@ -122,6 +124,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], ke
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_partition(rows: DataFrame, table: str, partition: dict[str, str]) -> None:
+    """Replace exactly one named partition of a catalog table by ``rows``; without rows it ends empty.
+
+    Dynamic overwriting replaces only partitions that the new rows fall into, so it cannot clear one.
+    """
+    text = lambda value: "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spec = ", ".join(f"`{name}` = {text(value)}" for name, value in partition.items())
+    rows.select(*[c for c in rows.sparkSession.table(table).columns if c not in partition]).createOrReplaceTempView("_partition_rows")
+    rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM _partition_rows")
+    rows.sparkSession.catalog.dropTempView("_partition_rows")
+
+
 def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
                    partition_cols: list[str]) -> None:
     """Declare the partitioned table over ``path`` once and attach every partition found there.
@@ -207,9 +221,10 @@ _WIDE_LAYOUT_DOUBLES = 4
 def _field_text(c: str, t: T.DataType | None, double_texts: dict[str, Column] | None = None) -> Column:
     if t is None:
         return F.lit("")
-    if double_texts and c in double_texts:
-        return F.coalesce(double_texts[c], F.lit(""))
-    return F.coalesce(text_value(F.col(c), t), F.lit(""))
+    text = double_texts[c] if double_texts and c in double_texts else text_value(F.col(c), t)
+    if isinstance(t, T.DoubleType):
+        text = F.regexp_replace(text, r"\.0$", "")  # 90, not 90.0: the shortest text of the number
+    return F.coalesce(text, F.lit(""))
 
 
 def delimited_lines(rows: DataFrame, battles: DataFrame, fields: list) -> DataFrame:

@@ -36,41 +36,47 @@ def battles_with_switches(battles: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def change_point_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame,
-                         bucketed: bool = False) -> DataFrame:
-    """Event records, running totals and frame change points of ``battles``, one pass over each log."""
+                         bucketed: bool = False, **encoding) -> DataFrame:
+    """Event records, running totals and frame change points of ``battles``, one pass over each log.
+
+    Casts without an owner are records too. ``encoding`` goes to :func:`rec.encode_records`.
+    """
     totals = {log: (amount, total) for log, amount, total in hs.HERO_TOTALS}
     rows = attr.exclude_summons(attr.per_battle(frames, bucketed=bucketed), battles, replays_removed=True)
-    out = [rec.encode_records(rec.change_point_rows(tl.frame_change_points(rows)), battles, rec.CHANGE_POINT_RECORD)]
+    out = [rec.encode_records(rec.change_point_rows(tl.frame_change_points(rows)), battles, rec.CHANGE_POINT_RECORD, **encoding)]
     for kind in EVENT_LOGS:
-        events = attr.event_records(attr.per_battle(logs[kind], bucketed=bucketed), battles, kind, replays_removed=True)
+        events = attr.event_records(attr.per_battle(logs[kind], bucketed=bucketed), battles, kind, replays_removed=True,
+                                    keep_unowned=kind == "cast_log")
         if kind in totals:
             amount, total = totals[kind]
             out.append(rec.encode_both(tl.with_running_total(events, amount, total), battles, rec.EVENT_RECORDS[kind],
-                                       rec.RUNNING_RECORDS[kind], tl.moves_total(amount)))
+                                       rec.RUNNING_RECORDS[kind], tl.moves_total(amount), **encoding))
         else:
-            out.append(rec.encode_records(events, battles, rec.EVENT_RECORDS[kind]))
+            out.append(rec.encode_records(events, battles, rec.EVENT_RECORDS[kind], **encoding))
     return reduce(DataFrame.unionByName, out)
 
 
 def hero_stat_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame, skill_dim: DataFrame,
-                      bucketed: bool = False) -> DataFrame:
+                      bucketed: bool = False, **encoding) -> DataFrame:
     """Per-hero statistics of ``battles`` as BattleHero topic records."""
     rows = attr.exclude_summons(attr.per_battle(hs.flag_disabled(frames), bucketed=bucketed), battles, replays_removed=True)
     events = {k: attr.event_records(attr.per_battle(logs[k], bucketed=bucketed), battles, k, replays_removed=True)
               for k in EVENT_LOGS}
     stats = hs.battle_hero_stats(attr.decode_roster(battles), rows, events, skill_dim)
-    return rec.encode_records(stats, battles, rec.HERO_RECORD)
+    return rec.encode_records(stats, battles, rec.HERO_RECORD, **encoding)
 
 
 def analysis_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame, runs: DataFrame,
-                     skill_dim: DataFrame, bucketed: bool = False) -> DataFrame:
-    """``topic, key, value, battle_id`` of every output the battles' runs ask for."""
+                     skill_dim: DataFrame, bucketed: bool = False, keep: tuple[str, ...] = (),
+                     typed_nulls: bool = False) -> DataFrame:
+    """``topic, key, value, battle_id`` and the battle columns ``keep`` of every output the battles' runs ask for."""
     b = battles_with_switches(battles, runs)
     jp = b.where("_jp").drop("_jp", "_stats")
     st = b.where("_stats").drop("_jp", "_stats")
-    return (change_point_records(frames, logs, jp, bucketed)
-            .unionByName(wh.battle_records(st).select("topic", "key", "value", "battle_id"))
-            .unionByName(hero_stat_records(frames, logs, st, skill_dim, bucketed)))
+    encoding = {"keep": keep, "typed_nulls": typed_nulls}
+    return (change_point_records(frames, logs, jp, bucketed, **encoding)
+            .unionByName(wh.battle_records(st, keep).select("topic", "key", "value", "battle_id", *keep))
+            .unionByName(hero_stat_records(frames, logs, st, skill_dim, bucketed, **encoding)))
 
 
 def analyze_battle_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

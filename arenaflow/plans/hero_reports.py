@@ -119,8 +119,9 @@ def energy_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_skill_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Skill casts with their owning hero (the source)."""
-    return events(Tables(spark, tables_dir), "cast_log")
+    """All skill casts, those of summons included, with the hero that owns them (the source) if there is one."""
+    t = Tables(spark, tables_dir)
+    return attr.event_records(t.cast_log, t.battles, "cast_log", keep_unowned=True)
 
 
 def _events_sql(kind: str, cols: str) -> str:
@@ -137,8 +138,11 @@ HEAL_EVENTS_SQL = _events_sql(
 ENERGY_EVENTS_SQL = _events_sql(
     "energy_log", "battle_id, seq, frame, side, actor_id, source_pos, target_pos, energy_recovery, "
                   "energy_recovery_type")
-CAST_SKILL_EVENTS_SQL = _events_sql(
-    "cast_log", "battle_id, seq, frame, side, actor_id, source_pos, target_pos, skill_id")
+CAST_SKILL_EVENTS_SQL = with_ctes(ROSTER, body="""
+SELECT e.battle_id, e.seq, e.frame, r.side, r.actor_id, e.source_pos, e.target_pos, e.skill_id
+FROM (SELECT DISTINCT ON (battle_id, seq) * FROM cast_log) e
+LEFT JOIN roster r ON r.battle_id = e.battle_id AND r.pos = e.source_pos
+WHERE e.battle_id IN (SELECT battle_id FROM battles)""")
 
 
 def damage_to_skill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from arenaflow.operators import intervals as iv
 from arenaflow.operators import timeline as tl
 from arenaflow.plans.hero_reports import events, hero_frames
 from arenaflow.plans.sql_common import HERO_FRAMES, HERO_FRAME_IDS, MERGED, ROSTER, SPELLS, owned_log, with_ctes
+from arenaflow.session import new_output_dir
 from arenaflow.sources.tables import Tables
 
 
@@ -49,6 +50,18 @@ SELECT battle_id, seq, side, actor_id, frame,
 FROM marked WHERE is_first OR len(changes) > 0""")
 
 
+def restore_frame_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full state of each hero at every change point, rebuilt from the stored change points alone."""
+    path = new_output_dir(spark, "change_points")
+    frame_change_points(spark, tables_dir).write.parquet(path)
+    return tl.restore_frame_states(spark.read.parquet(path))
+
+
+RESTORE_FRAME_STATES_SQL = with_ctes(ROSTER, HERO_FRAMES, HERO_FRAME_IDS, f"points AS ({FRAME_CHANGE_POINTS_SQL})", body=f"""
+SELECT battle_id, seq, f.side, f.actor_id, f.frame, {", ".join(f"f.{c}" for c in _SCALARS)}, f.ids AS effect_ids
+FROM points JOIN hero_frame_ids f USING (battle_id, seq)""")
+
+
 def effect_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appearances (1) and disappearances (0) of status effects between a hero's consecutive frames."""
     return tl.effect_transitions(hero_frames(Tables(spark, tables_dir), per_battle=True))
