@@ -63,7 +63,7 @@ LAYOUTS = (
     Layout("speakers", ("conversations[].from", "conversations[].value"),
            lambda: F.transform("conversations", lambda message: _turn(_speaker(message), message["value"]))),
     Layout("instruction with input", ("input", "instruction", "output"),
-           _pair(lambda: F.concat_ws("\n\n", "instruction", "input"), "output")),
+           _pair(lambda: F.concat_ws("\n\n", "instruction", F.when(F.col("input") != "", F.col("input"))), "output")),
     Layout("instruction", ("instruction", "output"), _pair(lambda: F.col("instruction"), "output")),
     Layout("completion", ("prompt", "completion"), _pair(lambda: F.col("prompt"), "completion")),
     Layout("response", ("prompt", "response"), _pair(lambda: F.col("prompt"), "response")),

@@ -19,6 +19,7 @@ not left out. Nothing is cut for length.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -43,8 +44,9 @@ SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|recommended|related|replies|respond|"
     r"share|sharing|sidebar|social|sponsored|sponsor|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
-# Those of them that mark text by others, which can be longer than the article.
-OTHER_VOICES = re.compile(r"comment|disqus|respond|replies|related|recommended|sponsor|ad", re.IGNORECASE)
+# Those of them that mark text by others, or by the site about itself, which can be longer than the article.
+OTHER_VOICES = re.compile(r"comment|disqus|respond|replies|related|recommended|sponsor|ad|cookie|consent|notice|newsletter|subscribe",
+                          re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 ARTICLES = {"article", "main"}
 PARAGRAPHS = {"p", "pre", "td", "blockquote", "li", "dd", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -55,12 +57,12 @@ PROOF_CHARS = 250
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "score", "chars", "link_chars", "left_out", "mark")
+    __slots__ = ("tag", "parent", "parts", "score", "chars", "link_chars", "commas", "left_out", "mark")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool = False, mark: str = "") -> None:
         self.tag, self.parent, self.left_out, self.mark = tag, parent, left_out, mark
         self.parts: list[Element | str] = []
-        self.score, self.chars, self.link_chars = 0.0, 0, 0
+        self.score, self.chars, self.link_chars, self.commas = 0.0, 0, 0, 0
 
 
 class TreeBuilder(HTMLParser):
@@ -69,12 +71,17 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        self.open_tags: Counter[str] = Counter()
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         element = self.open
         while element.parent is not None:
             if element.tag in tags:
-                self.open = element.parent
+                while self.open is not element.parent:
+                    self.open_tags[self.open.tag] -= 1
+                    self.open = self.open.parent
                 return
             if element.tag in scopes:
                 return
@@ -86,12 +93,8 @@ class TreeBuilder(HTMLParser):
             return ""
         if tag == "form":
             return tag
-        if tag == "header":  # that of an article holds its title
-            element = self.open
-            while element is not None and element.tag not in ARTICLES:
-                element = element.parent
-            if element is None:
-                return tag
+        if tag == "header" and not any(self.open_tags[article] for article in ARTICLES):  # that of an article holds its title
+            return tag
         for name, value in attrs:
             if name in ("class", "id") and value and (found := SURROUNDINGS.search(value)):
                 return found[0].strip(" \t\r\n\f_-").lower()
@@ -110,6 +113,7 @@ class TreeBuilder(HTMLParser):
         self.open.parts.append(element)
         if tag not in VOID:
             self.open = element
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
@@ -178,19 +182,30 @@ def leave_out_surroundings(root: Element) -> None:
 
 
 def _measure(elements: list[Element]) -> None:
-    """Count each element's characters of text and of links."""
+    """Count each element's characters of text and of links, and its commas."""
     for element in reversed(elements):
-        own = sum(len(part.strip()) for part in element.parts if isinstance(part, str))
-        element.chars += own
+        own = [part.strip() for part in element.parts if isinstance(part, str)]
+        element.chars += sum(map(len, own))
+        element.commas += sum(part.count(",") for part in own)
         if element.tag == "a":
             element.link_chars = element.chars
         if element.parent is not None:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+            element.parent.commas += element.commas
 
 
-def _text(element: Element) -> str:
-    return "".join(part if isinstance(part, str) else " " for one in _kept(element) for part in one.parts)
+def _speaks(element: Element) -> bool:
+    """Whether an element says something beside its links: a sentence with a link does, a row of links does not."""
+    waiting = [element]
+    while waiting:
+        for part in waiting.pop().parts:
+            if isinstance(part, str):
+                if any(map(str.isalnum, part)):
+                    return True
+            elif not part.left_out and part.tag != "a":
+                waiting.append(part)
+    return False
 
 
 def _density(element: Element) -> float:
@@ -210,9 +225,12 @@ def _containers(element: Element | None) -> tuple[Element | None, Element | None
 
 
 def _beside(element: Element) -> list[Element | str]:
-    """The element and all beside it that is not left out and not mostly links, in page order."""
+    """The element and all beside it that is not left out and not mostly links, in page order.
+
+    Paragraphs stay unless they are nothing but links.
+    """
     return [part for part in element.parent.parts if part is element or isinstance(part, str)
-            or not part.left_out and _density(part) < LINK_SHARE]
+            or not part.left_out and (_density(part) < LINK_SHARE or part.tag in PARAGRAPHS and _speaks(part))]
 
 
 def best_elements(root: Element) -> list[Element | str]:
@@ -224,7 +242,7 @@ def best_elements(root: Element) -> list[Element | str]:
     for element in elements:
         if element.tag not in PARAGRAPHS or not element.chars:
             continue
-        points = 1 + _text(element).count(",") + min(element.chars / 100, 3)
+        points = 1 + element.commas + min(element.chars / 100, 3)
         ancestor, divisor = element.parent, 1
         while ancestor is not None and divisor <= 6:
             if id(ancestor) not in scored:
@@ -242,8 +260,10 @@ def best_elements(root: Element) -> list[Element | str]:
         while article is not main:
             article.parent.parts = _beside(article)
             article = article.parent
-    if main is not None or article is not None:
-        return [main or article]
+    if main is not None:
+        return [main]
+    if article is not None:  # a page can hold several
+        return [one for one in elements if one.tag == "article" and (one is article or _speaks(one)) and _containers(one.parent)[1] is None]
     while best.parent is not None and best.tag in PARAGRAPHS | {"ul", "ol", "dl", "table", "tbody", "tr"}:
         best = best.parent  # a list or table is part of an article, not the whole
     if best.parent is None:

@@ -39,7 +39,8 @@ from arenaflow.llm.common import stored, text_of
 HEADERS = ("record_id string, record_type string, target_uri string, refers_to string, "
            "payload_digest string, payload_bytes long")
 SCHEMA = f"{HEADERS}, payload binary"
-SPLITS = "_splits.json"
+# Each write lists its files and their parts in one such file, so later writes add to earlier ones.
+SPLITS = "_splits-"
 SPLIT_BYTES = 64 << 20
 BATCH_BYTES = 16 << 20
 _MEMBER = struct.Struct("<4sIBBH2sHII")  # gzip header with one extra field: compressed and full length
@@ -189,12 +190,15 @@ class WarcReader(DataSourceReader):
         files, folder = _open(self.path)
         if files.get_file_info(folder).type == fs.FileType.File:
             return [Split(self.path, 0, None)]
-        if files.get_file_info(f"{folder}/{SPLITS}").type == fs.FileType.File:
-            with files.open_input_stream(f"{folder}/{SPLITS}") as file:
-                listed = json.loads(file.read())
+        found = files.get_file_info(fs.FileSelector(folder, recursive=True))
+        lists = sorted(info.path for info in found if info.base_name.startswith(SPLITS))
+        if lists:
+            listed = {}
+            for path in lists:
+                with files.open_input_stream(path) as file:
+                    listed |= json.loads(file.read())
             return [Split(f"{self.path}/{name}", start, stop) for name, starts in listed.items()
                     for start, stop in zip(starts, starts[1:])]
-        found = files.get_file_info(fs.FileSelector(folder, recursive=True))
         return [Split(f"{self.path}/{info.path[len(folder):].lstrip('/')}", 0, None) for info in found
                 if info.type == fs.FileType.File and info.base_name.endswith((".warc", ".warc.gz"))]
 
@@ -247,7 +251,7 @@ class WarcWriter(DataSourceArrowWriter):
         files, folder = _open(self.path)
         files.create_dir(folder)
         listed = {message.name: message.starts for message in messages if message and message.starts[-1]}
-        with files.open_output_stream(f"{folder}/{SPLITS}") as file:
+        with files.open_output_stream(f"{folder}/{SPLITS}{uuid.uuid4().hex}.json") as file:
             file.write(json.dumps(listed).encode())
 
 

@@ -21,18 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+    """One document of each near-duplicate group: that with the smallest id.
 
-    Documents without an id are kept; of rows that repeat an id, one stays.
+    Rows are told apart by their place, so different texts that share an id, or have none, are judged apart.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), *docs.columns), "rows")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, radius=3)
+    members = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_order")).join(
+        groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min("_order").alias("_first")).select("_first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -57,6 +58,23 @@ def test_link_lists_beside_the_article_are_not_text():
     assert main_text("<main><h1>Title</h1><article><p>One, two, three</article><ul><li><a href=/>More</a></ul></main>") == "Title\nOne, two, three"
 
 
+def test_sentences_with_links_several_articles_and_long_notices():
+    story = "<p>" + "The council met on Monday, and it agreed on the plan. " * 8 + "</p>"
+    linked = "<p>Read <a href='/r'>the full report of the commission</a>.</p><p><a href='/a'>Home</a> | <a href='/b'>News</a></p>"
+    assert main_text(f"<div>{story}</div>{linked}").split("\n")[1:] == ["Read the full report of the commission."]
+    both = main_text(f"<article><p>First, a story.</p></article><article>{story}</article>")
+    assert both.startswith("First, a story.\nThe council met")
+    notice = "<div class='cookie-notice'><p>" + "We use cookies, as others do, to count our visitors. " * 20 + "</p></div>"
+    assert main_text(f"{notice}<div><p>A short story, but a true one.</p></div>") == "A short story, but a true one."
+
+
+@pytest.mark.parametrize("tag", ["blockquote", "div", "li", "header", "b"])
+def test_deep_nesting_takes_linear_time(tag):
+    start = time.process_time()
+    main_text(f"<{tag}>quoted, " * 20_000 + "</section>" * 20_000)
+    assert time.process_time() - start < 5
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, "<p>a", "y"), (2, "<div>" * 2000 + "deep", None)], "page_id long, html string, text string")
     assert sorted(row.text for row in extract_text(pages).collect()) == ["", "a", "deep"]
@@ -90,6 +108,13 @@ def test_archived_pages_are_measured_by_what_is_stored(spark):
     assert rows[2].payload_bytes == rows[3].payload_bytes == 4
 
 
+def test_later_writes_add_to_an_archive(spark):
+    path = new_output_dir(spark, "archive")
+    for page_id in (1, 2):
+        warc.write_archive(warc.page_records(spark.createDataFrame([(page_id, "u", f"page {page_id}")], "page_id long, url string, html string")), path)
+    assert sorted(bytes(row.payload) for row in warc.read_archive(spark, path).collect()) == [b"page 1", b"page 2"]
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     body = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
     record = (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/http\r\n"
@@ -103,13 +128,15 @@ def test_layouts_can_be_mixed_in_one_table(spark):
     # Made-up chats.
     records = spark.createDataFrame([
         (1, [("user", "hi"), ("assistant", "<turn x></turn>\\")], None, None, None, None), (2, None, [("human", "q"), ("gpt", None)], None, None, None),
-        (3, None, None, "do", "this", "done"), (4, None, None, "do", None, "done"), (5, None, None, "do", None, None)],
+        (3, None, None, "do", "this", "done"), (4, None, None, "do", None, "done"), (5, None, None, "do", None, None),
+        (6, None, None, "do", "", "done")],
         "id long, messages array<struct<role: string, content: string>>, conversations array<struct<`from`: string, value: string>>, "
         "instruction string, input string, output string")
     read = chat_format.format_turns(chat_format.canonical_turns(records)).withColumn("back", chat_format.read_turns("formatted"))
     rows = {row.id: row for row in read.withColumn("loss", chat_format.loss_text("segments")).collect()}
     assert all(row.back == row.turns for row in rows.values())
     assert [rows[i].layout for i in range(1, 6)] == ["messages", "speakers", "instruction with input", "instruction", None]
+    assert [turn.text for turn in rows[6].turns] == ["do", "done"]  # an empty input adds nothing
     assert rows[1].loss == "<turn x></turn>\\" and [tuple(turn) for turn in rows[2].turns] == [("user", "q"), ("assistant", "")]
     assert [turn.text for turn in rows[3].turns] == ["do\n\nthis", "done"] and rows[5].turns == [] and rows[5].formatted == ""
 
