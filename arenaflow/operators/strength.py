@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenaflow.functions.formatting import FRAMES_PER_SECOND, exact_sum
 from arenaflow.functions.roster import LEFT_SIDE, RIGHT_SIDE, SLOTS_PER_LINEUP, position_heroes
 from arenaflow.operators.attribution import HERO_KEY, decode_roster
-from arenaflow.operators.hero_stats import damage_qualifies
+from arenaflow.operators.hero_stats import damage_qualifies, skill_id_from_text, with_skill
 from arenaflow.operators.outcomes import successful_battles
 from arenaflow.operators.warehouse import BATTLE_KEY
 
@@ -77,6 +77,82 @@ def hero_strength(battles: DataFrame, margins: DataFrame) -> DataFrame:
     return sums.groupBy("nm_version").applyInArrow(_solve, "nm_version string, actor_id long, n_battles long, strength double")
 
 
+def _strength_maps(strengths: DataFrame) -> DataFrame:
+    """``nm_version, _strengths``: hero id to strength; lineups can name a hundred heroes at most."""
+    entries = F.collect_list(F.struct("actor_id", "strength"))
+    return strengths.groupBy("nm_version").agg(F.map_from_entries(entries).alias("_strengths"))
+
+
+def _lineup_heroes(side: int) -> Column:
+    start = 1 if side == LEFT_SIDE else SLOTS_PER_LINEUP + 1
+    return F.array_compact(F.slice(position_heroes(F.col("left_id"), F.col("right_id")), start, SLOTS_PER_LINEUP))
+
+
+def _expected_margin() -> Column:
+    """The left lineup's summed strengths minus the right one's, whatever the order of their slots."""
+    side = lambda heroes: F.aggregate(F.sort_array(heroes), F.lit(0.0), lambda total, hero: total + F.coalesce(
+        F.try_element_at("_strengths", hero), F.lit(0.0)))
+    return side(_lineup_heroes(LEFT_SIDE)) - side(_lineup_heroes(RIGHT_SIDE))
+
+
+def forecast_margins(matchups: DataFrame, runs: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Add the expected ``margin`` to matchups of ``runs``, and ``n_unknown``: slots whose hero has no strength yet."""
+    of_run = runs.select("run_id", "nm_version").join(_strength_maps(strengths), "nm_version", "left").drop("nm_version")
+    fielded = F.concat(_lineup_heroes(LEFT_SIDE), _lineup_heroes(RIGHT_SIDE))
+    unknown = F.filter(fielded, lambda hero: F.try_element_at("_strengths", hero).isNull())
+    return (matchups.join(of_run, "run_id").withColumns({"margin": _expected_margin(), "n_unknown": F.size(unknown)})
+            .drop("_strengths"))
+
+
+def hero_interactions(battles: DataFrame, margins: DataFrame, strengths: DataFrame) -> DataFrame:
+    """How much better a side does than its heroes' strengths explain, for every two heroes side by side or opposed.
+
+    Heroes fielded on both sides of a battle are left out there. Each battle adds at most 45 pairs, which Spark sums
+    before the shuffle; the other order of each pair follows from its mean.
+    """
+    left, right = _lineup_heroes(LEFT_SIDE), _lineup_heroes(RIGHT_SIDE)
+    on_side = lambda heroes, side: F.transform(heroes, lambda hero: F.struct(hero.alias("hero"), F.lit(side).alias("side")))
+    members = F.sort_array(F.concat(on_side(F.array_except(left, right), LEFT_SIDE), on_side(F.array_except(right, left), RIGHT_SIDE)))
+    later = lambda one, i: F.transform(F.slice("_members", i + 2, 2 * SLOTS_PER_LINEUP), lambda other: F.struct(
+        one.alias("one"), other.alias("other")))
+    pairs = (battles.join(margins.where("margin is not null"), "battle_id").join(_strength_maps(strengths), "nm_version")
+             .select("nm_version", (F.col("margin") - _expected_margin()).alias("_surplus"), members.alias("_members"))
+             .select("nm_version", "_surplus", F.inline(F.flatten(F.transform("_members", later)))))
+    relation = F.when(F.col("one.side") == F.col("other.side"), "ally").otherwise("enemy")
+    means = pairs.groupBy("nm_version", F.col("one.hero").alias("_one"), F.col("other.hero").alias("_other"), relation.alias("relation")).agg(
+        F.count("*").alias("n_battles"), F.avg(F.col("_surplus") * F.col("one.side")).alias("_effect"))
+    seen_by = lambda hero, other, effect: F.struct(F.col(hero).alias("actor_id"), F.col(other).alias("other_id"), effect.alias("effect"))
+    opposite = F.when(F.col("relation") == "ally", F.col("_effect")).otherwise(-F.col("_effect"))
+    return (means.select("nm_version", "relation", "n_battles", F.inline(F.array(
+                seen_by("_one", "_other", F.col("_effect")), seen_by("_other", "_one", opposite))))
+            .select("nm_version", "actor_id", "other_id", "relation", "n_battles", "effect"))
+
+
+def skill_balance(battles: DataFrame, damage: DataFrame, casts: DataFrame, skill_dim: DataFrame) -> DataFrame:
+    """Per version, hero and skill: casts, hits, damage and kills, and the skill's share in the hero's damage.
+
+    ``damage`` and ``casts`` are event records of ``battles``. Skills that were neither cast nor hit give no row.
+    """
+    qualifies = F.coalesce(damage_qualifies(), F.lit(False))
+    events = with_skill(damage, skill_dim).select(
+        "battle_id", "actor_id", F.col("skill_id").cast("long").alias("skill_id"), F.lit(0).alias("_cast"),
+        qualifies.cast("int").alias("_hit"), F.when(qualifies, F.col("damage")).alias("_damage"),
+        F.coalesce("is_killed", F.lit(False)).cast("int").alias("_kill"))
+    used = casts.select("battle_id", "actor_id", skill_id_from_text(F.col("skill_id")).alias("skill_id"), F.lit(1).alias("_cast"),
+                        F.lit(0).alias("_hit"), F.lit(None).cast("double").alias("_damage"), F.lit(0).alias("_kill"))
+    per_skill = (events.unionByName(used.where("skill_id is not null")).join(battles.select("battle_id", "nm_version"), "battle_id")
+                 .groupBy("nm_version", "actor_id", "skill_id")
+                 .agg(F.sum("_cast").alias("casts"), F.sum("_hit").alias("hits"), exact_sum(F.col("_damage")).alias("_damage"),
+                      F.sum("_kill").alias("kills")))
+    all_damage = exact_sum(F.col("_damage"), Window.partitionBy("nm_version", "actor_id"))
+    names = skill_dim.where("skill_id is not null").groupBy(F.col("skill_id").cast("long").alias("skill_id")).agg(
+        F.min_by("skill_name", "damage_id").alias("skill_name"))
+    return (per_skill.withColumns({"damage": F.coalesce("_damage", F.lit(0.0)), "_all": all_damage})
+            .where("skill_id is not null AND (casts > 0 OR hits > 0)").join(names, "skill_id", "left")
+            .select("nm_version", "actor_id", "skill_id", "skill_name", "casts", "hits", "damage", "kills",
+                    F.try_divide("damage", "casts").alias("damage_per_cast"), F.try_divide("damage", "_all").alias("damage_share")))
+
+
 def matchup_results(battles: DataFrame, margins: DataFrame) -> DataFrame:
     """Per version and lineup pair: the most frequent result (the smallest on a tie), its share, and the mean margin."""
     by_result = battles.groupBy(*MATCHUP, "result").agg(F.count("*").alias("_n"))

@@ -11,7 +11,8 @@ from arenaflow.plans.sql_common import HERO_FRAMES, HERO_FRAME_IDS, MERGED, ROST
 from arenaflow.sources.tables import Tables
 
 
-def _counted_margins(t: Tables) -> tuple[DataFrame, DataFrame]:
+def counted_margins(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The battles that comparisons count, and their margins."""
     battles = st.counted_battles(t.battles, t.pair_outcomes)
     frames = t.frame_log.select("battle_id", "seq", "frame", "side", "actor_id", "hp", "max_hp", "state")
     return battles, st.battle_margins(hs.final_state(attr.exclude_summons(frames, battles)))
@@ -19,12 +20,12 @@ def _counted_margins(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def hero_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hero's own contribution to winning margins, apart from the team mates and opponents it fought with."""
-    return st.hero_strength(*_counted_margins(Tables(spark, tables_dir)))
+    return st.hero_strength(*counted_margins(Tables(spark, tables_dir)))
 
 
 def matchup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which lineup wins each simulated matchup, and how surely across its random seeds."""
-    return st.matchup_results(*_counted_margins(Tables(spark, tables_dir)))
+    return st.matchup_results(*counted_margins(Tables(spark, tables_dir)))
 
 
 def hero_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
