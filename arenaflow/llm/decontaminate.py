@@ -2,8 +2,8 @@
 
 Every batch of documents is a shard. Its suffix array lists the places where benchmark vocabulary runs on
 for a whole window, sorted by the words that follow; other places cannot begin a match and are left out.
-Every suffix of every benchmark item is then found by binary search, up to the window length, and
-overlapping hits of an item are joined to the longest verbatim stretches, with their places.
+Every suffix of every benchmark item is then found by binary search, up to the window length. From each hit the
+match goes on, word by word in both directions, to the longest verbatim stretch, with its places in both texts.
 
 Benchmarks travel to the documents in blocks of about ``BLOCK_CHARS`` characters, one after the other,
 so neither the driver nor a task ever holds more than one block.
@@ -29,7 +29,7 @@ from pyspark.sql.functions import arrow_udf
 from arenaflow.llm.common import stored, text_of
 
 BLOCK_CHARS = 8_000_000
-MATCHES = "array<struct<item_id: string, start: long, n_words: long>>"
+MATCHES = "array<struct<item_id: string, start: long, n_words: long, item_start: long>>"
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
@@ -45,29 +45,43 @@ def _suffixes(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     return np.ascontiguousarray(taken).view(f"S{4 * depth}").ravel()
 
 
+def _alike(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of words that two texts share from their start, found in steps that grow."""
+    size, done, step = min(len(one), len(other)), 0, 64
+    while done < size:
+        end = min(size, done + step)
+        differing = one[done:end] != other[done:end]
+        if differing.any():
+            return done + int(differing.argmax())
+        done, step = end, 2 * step
+    return size
+
+
 class Passages:
     """The windows of a block of benchmark items, ready to be searched for in shards."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int) -> None:
         self.window, self.ids = window, [item for item, _ in items]
         self.numbers: dict[bytes, int] = {}
+        self.items: list[np.ndarray] = []
         windows: dict[int, tuple[list, list]] = {}
         for item, (_, text) in enumerate(items):
             words = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words_of(text)]
+            self.items.append(np.array(words, np.uint32))
             size = min(window, len(words))
             rows, owners = windows.setdefault(size, ([], []))
             for i in range(len(words) - size + 1 if size else 0):
                 rows.append(words[i:i + size] + [0] * (window - size))
-                owners.append(item)
+                owners.append((item, i))
         windows.pop(0, None)
         self.sizes = {}
         for size, (rows, owners) in windows.items():
-            pairs = np.unique(np.c_[np.array(rows), owners], axis=0)  # an item may repeat a window
-            keys, first = np.unique(pairs[:, :-1], axis=0, return_index=True)
-            self.sizes[size] = keys, np.r_[first, len(pairs)], pairs[:, -1]
+            places = np.unique(np.c_[np.array(rows), owners], axis=0)
+            keys, first = np.unique(places[:, :-2], axis=0, return_index=True)
+            self.sizes[size] = keys, np.r_[first, len(places)], places[:, -2:]
 
     def find(self, texts: Iterator[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word counts of the texts, their first word's place in the shard, and matches (item, place, words)."""
+        """Word counts of the texts, their first word's place in the shard, and matches (item, place, words, place in item)."""
         number_of, shard, counts = self.numbers.get, [], []
         for text in texts:
             words = words_of(text)
@@ -76,7 +90,8 @@ class Passages:
             shard.append(np.zeros(1, np.uint32))  # no match reaches over the end of a text
         counts = np.array(counts, np.int64)
         firsts = np.cumsum(np.r_[0, counts + 1])[:-1]
-        found = [np.zeros((0, 3), np.int64)]
+        hits: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        words = np.zeros(0, np.uint32)
         if self.sizes and len(shard):
             words = np.concatenate([*shard, np.zeros(self.window, np.uint32)])
             ends = np.flatnonzero(words == 0)
@@ -93,21 +108,32 @@ class Passages:
                 high = np.searchsorted(suffixes, _suffixes(keys.ravel(), np.arange(len(keys)) * self.window, self.window),
                                        side="right")
                 for key in np.flatnonzero(high > low):
-                    places = starts[low[key]:high[key]]
-                    for item in owners[first[key]:first[key + 1]]:
-                        found.append(np.c_[np.full(len(places), item), places, np.full(len(places), size)])
-        return counts, firsts, _stretches(np.concatenate(found), firsts)
-
-
-def _stretches(hits: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Join overlapping and adjoining hits of an item in a text."""
-    if not len(hits):
-        return hits
-    item, start, size = hits[np.lexsort((hits[:, 1], hits[:, 0]))].T
-    text = np.searchsorted(firsts, start, side="right")
-    new = np.r_[True, (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (start[1:] > (start + size)[:-1])]
-    last = np.r_[np.flatnonzero(new)[1:] - 1, len(new) - 1]
-    return np.c_[item[new], start[new], (start + size)[last] - start[new]]
+                    own = owners[first[key]:first[key + 1]]
+                    for item in np.unique(own[:, 0]):
+                        hits.setdefault(int(item), []).append((np.sort(starts[low[key]:high[key]]), own[own[:, 0] == item, 1]))
+        found = [match for item, of_item in hits.items() for match in self._stretches(item, of_item, words)]
+        return counts, firsts, np.array(found, np.int64).reshape(-1, 4)
+
+    def _stretches(self, item: int, hits: list[tuple[np.ndarray, np.ndarray]], shard: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The longest verbatim stretches that hold all ``hits`` of an item: windows by their places in shard and item."""
+        text = self.items[item]
+        size = min(self.window, len(text))
+        places = np.concatenate([starts for starts, _ in hits])
+        window = np.repeat(np.arange(len(hits)), [len(starts) for starts, _ in hits])
+        reach = 0
+        for i in np.argsort(places, kind="stable").tolist():
+            place = int(places[i])
+            if place + size <= reach:
+                continue  # inside the stretch before
+            length = start = 0
+            for at in hits[window[i]][1].tolist():  # in ascending order, so less and less of the item is left
+                if len(text) - at <= length:
+                    break
+                if (alike := _alike(shard[place:], text[at:])) > length:
+                    length, start = alike, at
+            reach = place + length
+            before = _alike(shard[max(0, place - start):place][::-1], text[:start][::-1])
+            yield item, place - before, length + before, start - before
 
 
 def _matcher(items: list[tuple[str | None, str]], window: int):
@@ -120,8 +146,8 @@ def _matcher(items: list[tuple[str | None, str]], window: int):
             found = found[np.argsort(found[:, 1], kind="stable")]
             text = np.searchsorted(firsts, found[:, 1], side="right") - 1
             matches = pa.StructArray.from_arrays(
-                [ids.take(pa.array(found[:, 0])), pa.array(found[:, 1] - firsts[text]), pa.array(found[:, 2])],
-                ["item_id", "start", "n_words"])
+                [ids.take(pa.array(found[:, 0])), pa.array(found[:, 1] - firsts[text]), pa.array(found[:, 2]), pa.array(found[:, 3])],
+                ["item_id", "start", "n_words", "item_start"])
             offsets = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
             yield pa.StructArray.from_arrays([pa.array(counts), pa.ListArray.from_arrays(offsets, matches)],
                                              ["n_words", "matches"])
@@ -150,7 +176,7 @@ def _covered(matches: Column) -> Column:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Add ``n_words``, ``matches`` (item, first word, words of each stretch) and ``n_hit`` (words in any match)."""
+    """Add ``n_words``, ``matches`` (item, first word, words of each stretch, its place in the item) and ``n_hit`` (words in any match)."""
     found = docs.withColumn("matches", F.array().cast(MATCHES))
     for i, block in enumerate(_blocks(benchmark)):
         if i:

@@ -10,6 +10,7 @@ The top of the kd-tree is fitted on at most about ``SAMPLE_ROWS`` projections an
 hold all vectors. Each query first searches its own cell. The distance found there bounds the search: the query
 goes on to just those cells that fail the stopping test. Inside a cell, a tree of its own orders the search.
 Cells with more vectors than a task should hold, such as one with very many equal vectors, are dealt out in parts.
+A part's vectors are sent once for each ``QUERY_ROWS`` queries that ask for its cell, and not at all if none does.
 
 Defined results: vectors that are null, zero, or hold a null or non-finite component take no part, nor do those
 of another length than most. If an id repeats, its smallest vector counts. Fewer candidates than asked for
@@ -190,19 +191,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, confidence: float
     held = {row.cell: row["count"] for row in placed.groupBy("cell").count().collect()}  # MOST_CELLS rows at most
     parts = F.lit([-(-held.get(cell, 0) // (2 * CELL_ROWS)) for cell in range(len(space.low))])
     queries = placed.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", "cell")
-    blocks = -(-queries.count() // QUERY_ROWS) or 1
     cell_parts = F.get(parts, F.col("cell")).cast("long")
-    candidates = (placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), cell_parts))
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
-    def searched(asked: DataFrame) -> DataFrame:
-        """Search the cells that ``asked`` (query_id, vector, cell, bound) names."""
+    def searched(asked: DataFrame, cells: DataFrame) -> DataFrame:
+        """Search the cells that ``asked`` (query_id, vector, cell, bound) names; ``cells`` has one row for each of its rows."""
+        asking = {row.cell: row["count"] for row in cells.groupBy("cell").count().collect()}  # MOST_CELLS rows at most
+        blocks = F.get(F.lit([-(-asking.get(cell, 0) // QUERY_ROWS) for cell in range(len(space.low))]), F.col("cell")).cast("long")
         spread = (asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), cell_parts - 1)))
-                  .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")))
+                  .withColumn("block", F.pmod(F.xxhash64("query_id"), blocks)))
+        candidates = (placed.where(blocks > 0).withColumn("part", F.pmod(F.xxhash64("vec_id"), cell_parts))
+                      .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
         return (candidates.groupBy("cell", "part", "block").cogroup(spread.groupBy("cell", "part", "block"))
                 .applyInArrow(_search(space, k, confidence), "query_id long, vec_id long, score double"))
 
-    home = stored(_best(searched(queries.withColumn("bound", F.lit(float("-inf")))), k), "own_cell")
+    home = stored(_best(searched(queries.withColumn("bound", F.lit(float("-inf"))), queries), k), "own_cell")
     bounds = home.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
 
     def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +219,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, confidence: float
                 near = near[np.isin(near, list(held)) & (near != own)]
                 taken.append(np.full(len(near), i))
                 cells.append(near)
-            rows = batch.take(pa.array(np.concatenate([np.zeros(0, np.int64), *taken])))
-            yield pa.record_batch({"query_id": rows["query_id"], "vector": rows["vector"],
-                                   "cell": pa.array(np.concatenate([np.zeros(0, np.int64), *cells])), "bound": rows["bound"]})
+            rows = batch.select(["query_id", "bound"]).take(pa.array(np.concatenate([np.zeros(0, np.int64), *taken])))
+            yield pa.record_batch({"query_id": rows["query_id"], "bound": rows["bound"],
+                                   "cell": pa.array(np.concatenate([np.zeros(0, np.int64), *cells]))})
 
     bounded = queries.join(bounds, "query_id", "left").fillna(float("-inf"), ["bound"]).select("query_id", "vector", "cell", "bound")
-    others = searched(bounded.mapInArrow(further, "query_id long, vector array<double>, cell long, bound double"))
+    visits = stored(bounded.mapInArrow(further, "query_id long, bound double, cell long"), "visits")
+    others = searched(visits.join(queries.select("query_id", F.col("vector").alias("vector")), "query_id"), visits)
     return _best(home.drop("rank").unionByName(others), k).select("query_id", "rank", "vec_id", "score")

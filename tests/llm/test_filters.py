@@ -72,11 +72,26 @@ def test_matches_equal_a_search_for_every_window(spark, monkeypatch):
             hit |= {i + j for i in at for j in range(size)}
             held |= {item and str(item) or item} if at and item is None else {str(item)} if at else set()
         assert (row.n_words, row.n_hit, {match.item_id for match in row.matches}) == (len(words), len(hit), held)
+        for match in row.matches:  # verbatim, and as long as can be
+            passage = split(next(text for item, text in items if (item and str(item) or item) == match.item_id or str(item) == match.item_id))
+            start, place, size = match.item_start, match.start, match.n_words
+            assert size >= min(10, len(passage)) and words[place:place + size] == passage[start:start + size]
+            assert not (start and place) or words[place - 1] != passage[start - 1]
+            assert words[place + size:place + size + 1] != passage[start + size:start + size + 1] or start + size == len(passage) or place + size == len(words)
     clean = decontaminate.remove_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and 0 < clean.count() < len(texts)
     assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_matches_that_only_adjoin_stay_apart(spark):
+    words = WORDS[:30]
+    docs = spark.createDataFrame([(1, " ".join(words[20:] + words[:10])), (2, "x " + " ".join(words) + " x"), (3, "w7 " * 5000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", " ".join(words)), ("b", "w7 " * 3000)], "item_id string, text string")
+    found = {row.doc_id: [tuple(match) for match in row.matches] for row in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found[1] == [("a", 0, 10, 20), ("a", 10, 10, 0)] and found[2] == [("a", 1, 30, 0)]
+    assert found[3][0] == ("b", 0, 3000, 0) and found[3][-1][1] + found[3][-1][2] == 5000
+
+
 def test_toxicity_learns_words_and_combinations(spark):
     draw = random.Random(2)
     rows = []
@@ -136,3 +151,31 @@ def test_licence_places_and_notices(spark):
     assert rows[4].places[0].start == 6 and rows[4].notices == ["gpl-3.0"] and rows[4].score > 0.99
     assert all(not rows[i].places and not rows[i].notices and rows[i].score == 0 for i in (2, 3, 5, 6))
     assert rows[2].n_words == 0 and license_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_licences_equal_a_plain_search(spark):
+    templates = license_scan.STATEMENTS + license_scan.GNU_NOTICES + license_scan.NOTICES
+    draw = random.Random(6)
+    texts = [template.text for template in templates] + ["mit license " * 50, "cc by cc by 4 0 cc by sa 4 0"]
+    for _ in range(150):
+        words = draw.choice(templates).words
+        for _ in range(draw.choice((0, 1, 3))):  # edited notices: words replaced, left out or added
+            at = draw.randrange(len(words))
+            words[at:at + draw.choice((0, 1))] = draw.choice(([], ["license"], ["w1"]))
+        texts.append(" ".join([*_text(draw, 3).split(), *words, *draw.choice(license_scan.PHRASES).words, "by"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in license_scan.scan(docs).collect():
+        words = re.findall("[a-z0-9]+", row.text.lower())
+        starts = lambda template: [start for start in range(-len(template.words), len(words)) if all(
+            0 <= start + at < len(words) and words[start + at] == word for at, word in template.required.items())]
+        assert sorted(tuple(place) for place in row.places) == sorted(
+            (template.label, start) for template in license_scan.PHRASES for start in starts(template))
+        assert set(row.notices) == {template.label for template in templates if starts(template)}
+        assert 0 < row.score <= 1 and (row.doc_id >= len(templates) or row.score > 0.999)
+
+
+def test_common_notices_get_their_version(spark):
+    notice = ("You can redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software "
+              "Foundation; either version 3 of the License, or later.")
+    rows = license_scan.scan(spark.createDataFrame([(1, notice), (2, notice.replace("Lesser ", ""))], "doc_id long, text string")).collect()
+    assert {row.doc_id: row.notices for row in rows} == {1: ["lgpl-3.0"], 2: ["gpl-3.0"]}
