@@ -46,16 +46,12 @@ def drop_replays(log: DataFrame, key: list[str] = EVENT_KEY) -> DataFrame:
 def per_battle(rows: DataFrame, key: list[str] = EVENT_KEY, bucketed: bool = False) -> DataFrame:
     """Rows once each, hash-partitioned on ``battle_id``.
 
-    Replays go first: the aggregate combines copies inside each map task
-    before its shuffle, so a row delivered very many times crosses the
-    network at most once per map task.  The distinct rows are then
-    partitioned by battle, and every hero window, aggregate and join on the
-    battle or hero key downstream reuses that partitioning.  Rows read from
-    a table bucketed by ``battle_id`` already are: neither step shuffles.
+    Rows cross the network once.  Replays are removed inside the battle
+    partitions, and every hero window, aggregate and join on the battle or
+    hero key downstream reuses that partitioning.  Rows read from a table
+    bucketed by ``battle_id`` are partitioned already.
     """
-    if bucketed:
-        return drop_replays(rows, key)
-    return drop_replays(rows, key).repartition("battle_id")
+    return drop_replays(rows if bucketed else rows.repartition("battle_id"), key)
 
 
 def attribute_events(log: DataFrame, battles: DataFrame, kind: str, replays_removed: bool = False,
@@ -95,11 +91,15 @@ def event_rejects(logs: dict[str, DataFrame], battles: DataFrame) -> DataFrame:
 
 
 def exclude_summons(frames: DataFrame, battles: DataFrame, replays_removed: bool = False) -> DataFrame:
-    """Frame rows of fielded heroes only: the actor must appear in either lineup (side ignored)."""
-    return ((frames if replays_removed else drop_replays(frames))
-            .join(battle_rosters(battles), "battle_id", "inner")
-            .where(F.array_contains(F.col("heroes"), F.col("actor_id")))
-            .drop("heroes"))
+    """Frame rows of fielded heroes only: the actor must appear in either lineup (side ignored).
+
+    Summons go first, so that they are neither shuffled nor compared.  ``replays_removed`` keeps the
+    other rows as they are: use it too where copies of a row cannot change the result.
+    """
+    fielded = (frames.join(battle_rosters(battles), "battle_id", "inner")
+               .where(F.array_contains(F.col("heroes"), F.col("actor_id")))
+               .drop("heroes"))
+    return fielded if replays_removed else per_battle(fielded)
 
 
 def decode_roster(battles: DataFrame) -> DataFrame:
