@@ -24,17 +24,22 @@ def hero_window() -> Window:
     return Window.partitionBy(*HERO_KEY).orderBy("frame", "seq")
 
 
+def last_values(*columns: str) -> list[Column]:
+    """Aggregates giving ``last_<column>`` from the hero's last row by ``(frame, seq)``, nulls kept.
+
+    Both numbers are ordered as one, which Spark aggregates by hashing, without sorting the frames.
+    """
+    lowest = F.lit(-2**31)
+    place = F.coalesce("frame", lowest).cast("bigint") * 2**32 + F.coalesce("seq", lowest)
+    return [F.max_by(c, place).alias(f"last_{c}") for c in columns]
+
+
 def final_state(hero_frames: DataFrame) -> DataFrame:
-    """Last frame, HP and state from the hero's last row (nulls kept) and the largest max HP."""
-    last = F.max_by(F.struct("frame", "hp", "state"), F.struct("frame", "seq"))
+    """Last frame, HP and state from the hero's last row (nulls kept) and the largest max HP; replays may be present."""
     return (hero_frames.groupBy(*HERO_KEY)
-            .agg(last.alias("_last"), F.max("max_hp").alias("max_max_hp"))
-            .select(*HERO_KEY,
-                    F.col("_last.frame").alias("last_frame"),
-                    F.col("_last.hp").alias("last_hp"),
-                    F.col("_last.state").alias("last_state"),
-                    "max_max_hp",
-                    (F.col("_last.state") == DEAD_STATE).alias("last_is_dead")))
+            .agg(*last_values("frame", "hp", "state"), F.max("max_hp").alias("max_max_hp"))
+            .select(*HERO_KEY, "last_frame", "last_hp", "last_state", "max_max_hp",
+                    (F.col("last_state") == DEAD_STATE).alias("last_is_dead")))
 
 
 def damage_qualifies(damage: str = "damage", is_hit: str = "is_hit") -> Column:
@@ -201,19 +206,17 @@ def frame_stats(hero_frames: DataFrame) -> DataFrame:
 
     ``last_frame, last_hp, last_is_dead, max_max_hp, invalid_fight_time,
     valid_fight_time``.  The window and the aggregate share the hero key, so
-    frames partitioned by battle are not shuffled again.
+    frames are shuffled once.  Replays may be present: no frames pass between
+    a row and its copy.
     """
-    last = F.max_by(F.struct("frame", "hp", "state"), F.struct("frame", "seq"))
     return (with_disabled_span(hero_frames)
             .groupBy(*HERO_KEY)
-            .agg(last.alias("_last"), F.max("max_hp").alias("max_max_hp"),
+            .agg(*last_values("frame", "hp", "state"), F.max("max_hp").alias("max_max_hp"),
                  F.sum("disabled_span").cast("bigint").alias("invalid_fight_time"))
-            .select(*HERO_KEY,
-                    F.col("_last.frame").alias("last_frame"),
-                    F.col("_last.hp").alias("last_hp"),
-                    (F.col("_last.state") == DEAD_STATE).alias("last_is_dead"),
+            .select(*HERO_KEY, "last_frame", "last_hp",
+                    (F.col("last_state") == DEAD_STATE).alias("last_is_dead"),
                     "max_max_hp", "invalid_fight_time",
-                    (F.col("_last.frame") - F.col("invalid_fight_time")).cast("bigint").alias("valid_fight_time")))
+                    (F.col("last_frame") - F.col("invalid_fight_time")).cast("bigint").alias("valid_fight_time")))
 
 
 def tagged_events(events: dict[str, DataFrame], skill_dim: DataFrame) -> DataFrame:

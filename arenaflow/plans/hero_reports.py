@@ -15,23 +15,19 @@ from arenaflow.plans.sql_common import HERO_FRAMES, HERO_FRAME_IDS, MERGED, ROST
 from arenaflow.sources.tables import EVENT_LOGS, Tables
 
 
-def hero_frames(t: Tables, per_battle: bool = False) -> DataFrame:
-    """Frame rows of fielded heroes, replays removed.
+def hero_frames(t: Tables) -> DataFrame:
+    """Frame rows of fielded heroes, replays removed, partitioned by battle (see :func:`attr.per_battle`)."""
+    return attr.per_battle(fielded_frames(t), bucketed=t.bucketed_by_battle)
 
-    With ``per_battle`` the distinct rows are hash-partitioned on
-    ``battle_id`` (see :func:`attr.per_battle`); the roster join and every
-    hero window downstream reuse that partitioning.
-    """
-    if per_battle:
-        frames = attr.per_battle(t.frame_log, bucketed=t.bucketed_by_battle)
-        return attr.exclude_summons(frames, t.battles, replays_removed=True)
-    return attr.exclude_summons(t.frame_log, t.battles)
+
+def fielded_frames(t: Tables) -> DataFrame:
+    """Frame rows of fielded heroes as delivered, for results that copies of a row cannot change."""
+    return attr.exclude_summons(t.frame_log, t.battles, replays_removed=True)
 
 
 def statistics_frames(t: Tables) -> DataFrame:
-    """:func:`hero_frames` by battle, with a ``disabled`` flag in place of the effect maps."""
-    frames = attr.per_battle(hs.flag_disabled(t.frame_log), bucketed=t.bucketed_by_battle)
-    return attr.exclude_summons(frames, t.battles, replays_removed=True)
+    """:func:`fielded_frames` with a ``disabled`` flag in place of the effect maps."""
+    return hs.flag_disabled(fielded_frames(t))
 
 
 def events(t: Tables, kind: str, per_battle: bool = False) -> DataFrame:
@@ -162,7 +158,9 @@ LEFT JOIN skill_dim s ON s.damage_id = d.damage_id"""
 
 def hero_final_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hero's last HP, frame and state, and the largest max HP seen."""
-    return hs.final_state(hero_frames(Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    # A summon is told by its battle and actor, so the few rows of the result are tested instead of all frames.
+    return attr.exclude_summons(hs.final_state(t.frame_log), t.battles, replays_removed=True)
 
 
 HERO_FINAL_STATE_SQL = with_ctes(ROSTER, HERO_FRAMES, """ranked AS (
@@ -255,7 +253,7 @@ FROM casts GROUP BY ALL""")
 def skill_slot_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hero, skill slots 0-10 as columns of casts, damage, hits and damage per second."""
     t = Tables(spark, tables_dir)
-    last = hs.final_state(hero_frames(t)).select(*attr.HERO_KEY, "last_frame")
+    last = hs.final_state(fielded_frames(t)).select(*attr.HERO_KEY, "last_frame")
     return hs.skill_slot_pivot(events(t, "damage_log"), events(t, "cast_log"), t.skill_dim, last)
 
 

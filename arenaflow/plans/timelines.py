@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.operators import intervals as iv
 from arenaflow.operators import timeline as tl
-from arenaflow.plans.hero_reports import events, hero_frames
+from arenaflow.plans.hero_reports import events, fielded_frames, hero_frames
 from arenaflow.plans.sql_common import HERO_FRAMES, HERO_FRAME_IDS, MERGED, ROSTER, SPELLS, owned_log, with_ctes
 from arenaflow.session import new_output_dir
 from arenaflow.sources.tables import Tables
@@ -18,7 +18,7 @@ from arenaflow.sources.tables import Tables
 
 def frame_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse change points of each hero's frame state."""
-    return tl.frame_change_points(hero_frames(Tables(spark, tables_dir), per_battle=True))
+    return tl.frame_change_points(fielded_frames(Tables(spark, tables_dir)))
 
 
 _SCALARS = [c for c in tl.TRACKED_FIELDS if c != "buff_effects"]
@@ -64,7 +64,7 @@ FROM points JOIN hero_frame_ids f USING (battle_id, seq)""")
 
 def effect_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appearances (1) and disappearances (0) of status effects between a hero's consecutive frames."""
-    return tl.effect_transitions(hero_frames(Tables(spark, tables_dir), per_battle=True))
+    return tl.effect_transitions(hero_frames(Tables(spark, tables_dir)))
 
 
 EFFECT_TRANSITIONS_SQL = with_ctes(ROSTER, HERO_FRAMES, HERO_FRAME_IDS, """lagged AS (
@@ -80,7 +80,7 @@ FROM (SELECT *, unnest(prev_ids) AS effect_id FROM lagged) WHERE NOT list_contai
 
 def disabled_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One half-open frame interval per spell of effect 4 or 6 on each hero."""
-    return iv.disabled_intervals(hero_frames(Tables(spark, tables_dir), per_battle=True)).select(
+    return iv.disabled_intervals(hero_frames(Tables(spark, tables_dir))).select(
         "battle_id", "side", "actor_id", "effect_id", "start_frame", "end_frame")
 
 
@@ -90,7 +90,7 @@ SELECT battle_id, side, actor_id, effect_id, start_frame, end_frame FROM spells"
 
 def merged_disabled_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hero's disabling intervals merged where they overlap, nest or touch."""
-    return iv.merged_disabled_intervals(hero_frames(Tables(spark, tables_dir), per_battle=True))
+    return iv.merged_disabled_intervals(hero_frames(Tables(spark, tables_dir)))
 
 
 MERGED_DISABLED_INTERVALS_SQL = with_ctes(ROSTER, HERO_FRAMES, HERO_FRAME_IDS, SPELLS, MERGED, body="""
