@@ -14,30 +14,32 @@ from pyspark.sql import functions as F
 # Effects that disable a hero: time spent under them is not valid fight time.
 DISABLING_EFFECTS = (4, 6)
 
-_INT_TEXT = "^[+-]?[0-9]+$"
+# A whole part between commas: two integers around ':', with spaces around them.
+_ENTRY = "(?<![^,]) *+([+-]?[0-9]++) *+: *+([+-]?[0-9]++) *+(?![^,])"
+
+
+def _entry_numbers(text: Column, group: int) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_ENTRY), F.lit(group))
 
 
 def effect_entries(text: Column) -> Column:
     """Array of struct(effect_id bigint, count int) in text order, malformed parts skipped."""
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda p: F.trim(p))
-    pairs = F.transform(parts, lambda p: F.split(p, ":"))
-    good = F.filter(pairs, lambda kv: (F.size(kv) == 2)
-                    & F.trim(kv[0]).rlike(_INT_TEXT) & F.trim(kv[1]).rlike(_INT_TEXT))
-    return F.transform(good, lambda kv: F.struct(
-        F.trim(kv[0]).try_cast("bigint").alias("effect_id"),
-        F.trim(kv[1]).try_cast("int").alias("count")))
+    return F.zip_with(_entry_numbers(text, 1), _entry_numbers(text, 2), lambda i, n: F.struct(
+        i.try_cast("bigint").alias("effect_id"), n.try_cast("int").alias("count")))
 
 
 def first_entries(entries: Column) -> Column:
-    """Entries with a repeated id reduced to the first occurrence (text order kept)."""
-    ids = F.transform(entries, lambda e: e["effect_id"])
-    return F.filter(entries, lambda e, i: F.array_position(ids, e["effect_id"]) == i + 1)
+    """Entries with a repeated id reduced to the first occurrence (text order kept).
+
+    Give a column that holds the entries: an expression would be computed again for each of them.
+    """
+    return F.filter(entries, lambda e, i: F.array_position(entries["effect_id"], e["effect_id"]) == i + 1)
 
 
 def effect_ids(text: Column) -> Column:
     """Sorted distinct effect ids present in the text."""
     return F.array_sort(F.array_distinct(
-        F.transform(effect_entries(text), lambda e: e["effect_id"])))
+        F.transform(_entry_numbers(text, 1), lambda i: i.try_cast("bigint"))))
 
 
 def has_effect(text: Column, effect_id: int) -> Column:
@@ -46,7 +48,12 @@ def has_effect(text: Column, effect_id: int) -> Column:
 
 def canonical_text(text: Column) -> Column:
     """Entries as ``id:count`` ascending by id, first count of a repeated id; '' if none."""
-    entries = F.array_sort(first_entries(effect_entries(text)),
+    return canonical_entries(effect_entries(text))
+
+
+def canonical_entries(entries: Column) -> Column:
+    """:func:`canonical_text` of a column of effect entries."""
+    entries = F.array_sort(first_entries(entries),
                            lambda a, b: F.when(a["effect_id"] < b["effect_id"], -1)
                            .when(a["effect_id"] > b["effect_id"], 1).otherwise(0))
     return F.array_join(F.transform(entries, lambda e: F.concat(

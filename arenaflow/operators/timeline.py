@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenaflow.functions.formatting import exact_sum
-from arenaflow.functions.effects import effect_entries, effect_ids, first_entries, canonical_text, transition_text
-from arenaflow.operators.attribution import HERO_KEY, drop_replays
+from arenaflow.functions.effects import effect_entries, effect_ids, first_entries, canonical_entries, transition_text
+from arenaflow.operators.attribution import HERO_KEY, per_battle
 from arenaflow.operators.hero_stats import hero_window
 
 # Frame fields tracked by the change points, in output order.
@@ -36,25 +36,27 @@ def frame_change_points(hero_frames: DataFrame) -> DataFrame:
     text; ``buff_effects`` by its set of ids) and carries only the changed
     fields; ``changed`` names them.  ``buff_effects`` holds the raw text on a
     first row and the transitions (``id:1`` appeared, ``id:0`` vanished) after.
+
+    Replays may be present: a copy follows its row and changes nothing, so it gives no change point.
     """
     w = hero_window()
     scalars = [c for c in TRACKED_FIELDS if c != "buff_effects"]
-    base = hero_frames.select(*HERO_KEY, "seq", "frame", *TRACKED_FIELDS,
-                              effect_ids(F.col("buff_effects")).alias("_ids"))
-    lagged = base.select(
-        "*",
+    lagged = hero_frames.select(
+        *HERO_KEY, "seq", "frame", *TRACKED_FIELDS,
         (F.row_number().over(w) == 1).alias("_first"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in scalars],
-        F.lag("_ids").over(w).alias("_prev_ids"))
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in TRACKED_FIELDS])
+    # Effect maps are read only where their text changed.
+    same_text = F.col("buff_effects").eqNullSafe(F.col("_prev_buff_effects"))
+    lagged = lagged.select("*", *[F.when(~same_text, effect_ids(F.col(c))).alias(ids)
+                                  for c, ids in (("buff_effects", "_ids"), ("_prev_buff_effects", "_prev_ids"))])
     first = F.col("_first")
     changed = {c: ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in scalars}
     changed["buff_effects"] = ~F.col("_ids").eqNullSafe(F.col("_prev_ids"))
     names = F.array_compact(F.array(*[F.when(changed[c], F.lit(c)) for c in TRACKED_FIELDS]))
     all_names = F.array(*[F.lit(c) for c in TRACKED_FIELDS])
-    prev_ids = F.coalesce(F.col("_prev_ids"), _no_ids())
     effects = (F.when(first, F.col("buff_effects"))
                .when(changed["buff_effects"],
-                     transition_text(F.array_except("_ids", prev_ids), F.array_except(prev_ids, "_ids"))))
+                     transition_text(F.array_except("_ids", "_prev_ids"), F.array_except("_prev_ids", "_ids"))))
     out = lagged.select(
         "battle_id", "seq", "side", "actor_id", "frame",
         F.when(first, all_names).otherwise(names).alias("changed"),
@@ -74,7 +76,8 @@ def restore_frame_states(change_points: DataFrame) -> DataFrame:
     scalars = [c for c in TRACKED_FIELDS if c != "buff_effects"]
     latest = lambda c: F.last(F.when(F.array_contains("changed", c), F.struct(c)), ignorenulls=True).over(w)
     numbered = change_points.withColumn("_row", F.row_number().over(w))
-    changes = numbered.select(*HERO_KEY, "_row", F.inline(first_entries(effect_entries(F.col("buff_effects")))))
+    changes = (numbered.select(*HERO_KEY, "_row", effect_entries(F.col("buff_effects")).alias("_entries"))
+               .select(*HERO_KEY, "_row", F.inline(first_entries(F.col("_entries")))))
     appeared = (F.col("_row") == 1) | (F.col("count") != 0)  # a first row lists the effects with their stacks
     until = F.lead("_row").over(Window.partitionBy(*HERO_KEY, "effect_id").orderBy("_row"))
     last = numbered.groupBy(*HERO_KEY).agg(F.max("_row").alias("_last"))
@@ -119,13 +122,17 @@ def running_total(events: DataFrame, amount: str, alias: str) -> DataFrame:
             .select("battle_id", "seq", "side", "actor_id", "frame", alias))
 
 
+def with_entries(frames: DataFrame) -> DataFrame:
+    """``battle_id, seq`` and the effect entries of every frame row, replays removed."""
+    rows = per_battle(frames.select("battle_id", "seq", "buff_effects"))
+    return rows.select("battle_id", "seq", effect_entries(F.col("buff_effects")).alias("_entries"))
+
+
 def decode_effect_maps(frames: DataFrame) -> DataFrame:
     """One row per frame row and effect entry: ``effect_id, count`` (first count of a repeated id)."""
-    rows = drop_replays(frames.select("battle_id", "seq", "buff_effects"))
-    return rows.select("battle_id", "seq", F.inline(first_entries(effect_entries(F.col("buff_effects")))))
+    return with_entries(frames).select("battle_id", "seq", F.inline(first_entries(F.col("_entries"))))
 
 
 def canonical_effect_maps(frames: DataFrame) -> DataFrame:
     """Every frame row's effects as ``id:count`` text sorted by id; '' when none."""
-    rows = drop_replays(frames.select("battle_id", "seq", "buff_effects"))
-    return rows.select("battle_id", "seq", canonical_text(F.col("buff_effects")).alias("effects"))
+    return with_entries(frames).select("battle_id", "seq", canonical_entries(F.col("_entries")).alias("effects"))
