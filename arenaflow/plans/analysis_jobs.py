@@ -42,7 +42,7 @@ def change_point_records(frames: DataFrame, logs: dict[str, DataFrame], battles:
     Casts without an owner are records too. ``encoding`` goes to :func:`rec.encode_records`.
     """
     totals = {log: (amount, total) for log, amount, total in hs.HERO_TOTALS}
-    rows = attr.exclude_summons(attr.per_battle(frames, bucketed=bucketed), battles, replays_removed=True)
+    rows = attr.exclude_summons(frames, battles, replays_removed=True)
     out = [rec.encode_records(rec.change_point_rows(tl.frame_change_points(rows)), battles, rec.CHANGE_POINT_RECORD, **encoding)]
     for kind in EVENT_LOGS:
         events = attr.event_records(attr.per_battle(logs[kind], bucketed=bucketed), battles, kind, replays_removed=True,
@@ -59,7 +59,7 @@ def change_point_records(frames: DataFrame, logs: dict[str, DataFrame], battles:
 def hero_stat_records(frames: DataFrame, logs: dict[str, DataFrame], battles: DataFrame, skill_dim: DataFrame,
                       bucketed: bool = False, **encoding) -> DataFrame:
     """Per-hero statistics of ``battles`` as BattleHero topic records."""
-    rows = attr.exclude_summons(attr.per_battle(hs.flag_disabled(frames), bucketed=bucketed), battles, replays_removed=True)
+    rows = hs.flag_disabled(attr.exclude_summons(frames, battles, replays_removed=True))
     events = {k: attr.event_records(attr.per_battle(logs[k], bucketed=bucketed), battles, k, replays_removed=True)
               for k in EVENT_LOGS}
     stats = hs.battle_hero_stats(attr.decode_roster(battles), rows, events, skill_dim)
