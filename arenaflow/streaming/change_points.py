@@ -21,7 +21,7 @@ def stream_change_points(frames: DataFrame, battles: DataFrame, store: str, chec
     headers (a static table).  Read the answer with :func:`change_points`.
     """
     def compute(rows: DataFrame) -> DataFrame:
-        return tl.frame_change_points(attr.exclude_summons(attr.per_battle(rows), battles, replays_removed=True))
+        return tl.frame_change_points(attr.exclude_summons(rows, battles, replays_removed=True))
 
     return inc.start_recompute_stream(frames, KEYS, compute, store, checkpoint, **trigger)
 

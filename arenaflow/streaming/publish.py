@@ -25,7 +25,7 @@ def data_records(battles: DataFrame, damage_log: DataFrame, frame_log: DataFrame
     """Damage event and frame change-point records of the given battles, with ``task_id``."""
     damage = rec.encode_records(attr.event_records(damage_log, battles, "damage_log"), battles,
                                 rec.EVENT_RECORDS["damage_log"])
-    frames = tl.frame_change_points(attr.exclude_summons(frame_log, battles))
+    frames = tl.frame_change_points(attr.exclude_summons(frame_log, battles, replays_removed=True))
     changes = rec.encode_records(rec.change_point_rows(frames), battles, rec.CHANGE_POINT_RECORD)
     tasks = battles.select("battle_id", "task_id")
     return damage.unionByName(changes).join(tasks, "battle_id", "inner")
