@@ -24,13 +24,12 @@ def trace_outputs(traces: DataFrame, skill_dim: DataFrame) -> dict[str, DataFram
     """
     parts = explode_battle_trace(traces)
     battles = parts["battles"]
-    frames = attr.per_battle(parts["frame_log"])
     logs = {k: attr.event_records(attr.per_battle(parts[k]), battles, k, replays_removed=True)
             for k in EVENT_LOGS if k in parts}
     return {"battle_summary": attr.battle_summary(battles),
             "battle_hero_stats": hs.battle_hero_stats(attr.decode_roster(battles),
-                                                      attr.exclude_summons(frames, battles, replays_removed=True), logs,
-                                                      skill_dim)}
+                                                      attr.exclude_summons(hs.flag_disabled(parts["frame_log"]), battles,
+                                                                           replays_removed=True), logs, skill_dim)}
 
 
 def stream_battle_stats(traces: DataFrame, skill_dim: DataFrame, out: str, checkpoint: str,
