@@ -71,3 +71,13 @@ def test_lines_of_rows_partitioned_by_battle_are_written_without_another_shuffle
     frames, _ = inputs(spark)
     lines = attr.per_battle(frames).select("battle_id", "seq", F.lit("1").alias("nm_version"), F.lit("line").alias("line"))
     assert shuffles(wh.in_file_order(lines)) == 1
+
+
+def test_topic_records_are_written_without_sorting_them(spark, scratch_dir):
+    path = f"{scratch_dir}/topics"
+    records = spark.range(20).selectExpr("concat('t', id % 3) AS topic", "CAST(NULL AS string) AS key", "CAST(id AS string) AS value")
+    wh.write_topic_records(records, path)
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    written = executions.last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in written and "Sort" not in written
+    assert sorted((r.topic, int(r.value)) for r in spark.read.parquet(path).collect()) == sorted((f"t{i % 3}", i) for i in range(20))
