@@ -9,8 +9,15 @@ spills instead of being held in memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenaflow.functions.formatting import exact_sum
 from arenaflow.functions.effects import effect_entries, effect_ids, first_entries, canonical_entries, transition_text
@@ -65,30 +72,53 @@ def frame_change_points(hero_frames: DataFrame) -> DataFrame:
     return out.where(F.size("changed") > 0)
 
 
+def _with_present_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put ``effect_ids`` in place of ``_first, _appeared, _vanished`` on the rows of whole heroes, one after the other."""
+    present: set[int] = set()
+    for batch in batches:
+        first, appeared, vanished = (batch[c] for c in ("_first", "_appeared", "_vanished"))
+        moves = pc.or_(first, pc.is_valid(appeared)).to_numpy(zero_copy_only=False)
+        states = [sorted(present)]  # the effects before the batch, then after each row that can change them
+        at = pa.array(np.flatnonzero(moves))
+        for starts, up, down in zip(*(column.take(at).to_pylist() for column in (first, appeared, vanished))):
+            if starts:
+                present = set()
+            present.difference_update(down or ())
+            present.update(up or ())
+            states.append(sorted(present))
+        ids = pa.array(states, pa.list_(pa.int64())).take(pa.array(np.cumsum(moves)))
+        yield batch.drop_columns(["_first", "_appeared", "_vanished"]).append_column("effect_ids", ids)
+
+
 def restore_frame_states(change_points: DataFrame) -> DataFrame:
     """Each change point with its hero's full state: every field, and the sorted ids of the effects present.
 
-    A field keeps the value, which may be null, of the latest row that lists it as changed. The effects are put
-    together from their spells: an effect is present from the row where it appears to the one where it vanishes, so
-    the work grows with the effects in the output, not with the square of a hero's rows.
+    A field keeps the value, which may be null, of the latest row that lists it as changed. The effects are followed
+    along a hero's ordered rows, so the change points are shuffled and sorted once, and only one hero's present
+    effects are held in memory.
     """
     w = hero_window()
     scalars = [c for c in TRACKED_FIELDS if c != "buff_effects"]
-    latest = lambda c: F.last(F.when(F.array_contains("changed", c), F.struct(c)), ignorenulls=True).over(w)
-    numbered = change_points.withColumn("_row", F.row_number().over(w))
-    changes = (numbered.select(*HERO_KEY, "_row", effect_entries(F.col("buff_effects")).alias("_entries"))
-               .select(*HERO_KEY, "_row", F.inline(first_entries(F.col("_entries")))))
-    appeared = (F.col("_row") == 1) | (F.col("count") != 0)  # a first row lists the effects with their stacks
-    until = F.lead("_row").over(Window.partitionBy(*HERO_KEY, "effect_id").orderBy("_row"))
-    last = numbered.groupBy(*HERO_KEY).agg(F.max("_row").alias("_last"))
-    present = (changes.select(*HERO_KEY, "effect_id", "_row", appeared.alias("_appeared"), until.alias("_until")).where("_appeared")
-               .join(last, HERO_KEY)
-               .select(*HERO_KEY, "effect_id", F.explode(F.sequence("_row", F.coalesce(F.col("_until") - 1, "_last"))).alias("_row"))
-               .groupBy(*HERO_KEY, "_row").agg(F.array_sort(F.collect_set("effect_id")).alias("effect_ids")))
-    return (numbered.select(*HERO_KEY, "seq", "frame", "_row", *[latest(c).alias(f"_{c}") for c in scalars])
-            .join(present, [*HERO_KEY, "_row"], "left")
-            .select("battle_id", "seq", "side", "actor_id", "frame", *[F.col(f"_{c}.{c}").alias(c) for c in scalars],
-                    F.coalesce("effect_ids", _no_ids()).alias("effect_ids")))
+    # Bits take the place of the changed fields' names, which would be shuffled and sorted with every row.
+    set_bits = lambda is_set: reduce(Column.bitwiseOR, [F.when(is_set(c), 1 << i).otherwise(0) for i, c in enumerate(scalars)])
+    filled = reduce(Column.__add__, [F.col(c).isNotNull().cast("int") for c in TRACKED_FIELDS])
+    # Only changed fields are filled, so names are compared only on rows where a field changed to null.
+    bits = (F.when(F.size("changed") == filled, set_bits(lambda c: F.col(c).isNotNull()))
+            .otherwise(set_bits(lambda c: F.array_contains("changed", c))))
+    latest = lambda i, c: F.last(F.when(F.col("_bits").bitwiseAND(1 << i) != 0, F.struct(c)), ignorenulls=True).over(w)
+    rows = (change_points.select(*HERO_KEY, "seq", "frame", bits.alias("_bits"), *scalars, "buff_effects")
+            .select(*HERO_KEY, "seq", "frame", "buff_effects", (F.row_number().over(w) == 1).alias("_first"),
+                    *[latest(i, c).alias(f"_{c}") for i, c in enumerate(scalars)])
+            .withColumn("_entries", F.when(F.col("buff_effects").isNotNull(), effect_entries(F.col("buff_effects"))))
+            .withColumn("_entries", first_entries(F.col("_entries"))))
+    ids = lambda keep: F.filter("_entries", keep)["effect_id"]
+    full = rows.select(
+        "battle_id", "seq", "side", "actor_id", "frame", *[F.col(f"_{c}.{c}").alias(c) for c in scalars], "_first",
+        ids(lambda e: F.col("_first") | (e["count"] != 0)).alias("_appeared"),  # a first row lists the effects with their stacks
+        ids(lambda e: ~F.col("_first") & (e["count"] == 0)).alias("_vanished"))
+    in_order = full.sortWithinPartitions(*HERO_KEY, "frame", "seq")  # as the windows leave them
+    stored = T.StructType(full.drop("_first", "_appeared", "_vanished").schema.fields)
+    return in_order.mapInArrow(_with_present_effects, stored.add("effect_ids", T.ArrayType(T.LongType())))
 
 
 def effect_transitions(hero_frames: DataFrame) -> DataFrame:

@@ -81,3 +81,12 @@ def test_topic_records_are_written_without_sorting_them(spark, scratch_dir):
     written = executions.last().physicalPlanDescription()
     assert "InsertIntoHadoopFsRelationCommand" in written and "Sort" not in written
     assert sorted((r.topic, int(r.value)) for r in spark.read.parquet(path).collect()) == sorted((f"t{i % 3}", i) for i in range(20))
+
+
+def test_states_are_restored_with_one_shuffle_and_one_sort(spark):
+    frames, battles = inputs(spark)
+    points = tl.frame_change_points(attr.exclude_summons(frames, F.broadcast(battles), replays_removed=True)).localCheckpoint()
+    states = tl.restore_frame_states(points)
+    assert [(r.seq, r.hp, r.effect_ids) for r in states.orderBy("seq").collect()] == [(1, 9.0, [4]), (3, 7.0, [6])]
+    assert shuffles(states) == 1
+    assert states._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
