@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
@@ -218,12 +218,11 @@ def _pack_blocks(pieces: DataFrame, blocks: int, capacity: int, level: int) -> D
         F.array().cast("array<int>").alias("population")))
     settled = []
     for _ in range(EPOCHS - 1):
-        done = islands.groupBy("block").agg(F.max("settled").alias("done"))
-        open_blocks = done.where("not done").select("block")
-        if open_blocks.isEmpty():
+        marked = islands.withColumn("done", F.max("settled").over(Window.partitionBy("block")))
+        going_on = marked.where("not done").drop("done")
+        if going_on.isEmpty():
             break
-        settled.append(islands.join(open_blocks, "block", "left_anti"))
-        going_on = islands.join(open_blocks, "block", "left_semi")
+        settled.append(marked.where("done").drop("done"))
         guests = going_on.select("block", ((F.col("island") + 1) % ISLANDS).alias("island"), "_row", F.col("population")[0].alias("guest"))
         islands = evolved(going_on.join(guests, ["block", "island", "_row"]).select(
             "block", "island", "_row", "length", F.concat(F.array("guest"), "population").alias("population")))

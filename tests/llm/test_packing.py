@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -87,3 +88,13 @@ def test_blocks_and_islands_pack_every_piece(spark, monkeypatch):
 
 def test_no_pieces(spark):
     assert packing.pack(spark.createDataFrame([], "length long"), 10).collect() == []
+
+
+def test_blocks_that_go_on_are_told_apart_without_a_join(spark):
+    seen = spark._jsparkSession.sharedState().statusStore().executionsList
+    before = seen().size()
+    pieces = spark.range(300).selectExpr("id AS piece", "CAST(1100 AS long) AS length")  # no two fit together, so no block is settled
+    assert packing.pack(pieces, 2048).select("sequence_id").distinct().count() == 300
+    plans = [seen().apply(i).physicalPlanDescription() for i in range(before, seen().size())]
+    assert plans and not any(re.search(r"keys \[1\]: \[block#\d+L?\]\s+Join type: Left(Semi|Anti)", plan) for plan in plans)
+    assert any(re.search(r"keys \[2\]: \[block#", plan) for plan in plans)
