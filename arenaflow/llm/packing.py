@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 12
 DISSOLVED = 1 / 32  # share of the emptiest sequences that a crossover dissolves
+IDS_TOGETHER = 2 ** 19  # ids after which a worker hands over what it has, rather than hold those of a whole batch of texts
 
 # How byte-level vocabularies cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +57,11 @@ class ByteLevelEncoder:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in self.special}
         self.general, self.plain = (tiktoken.Encoding("byte level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
                                     .encode_ordinary for pattern in (SPLIT_PATTERN, PLAIN_PATTERN))
-        self.library = Tokenizer.from_str(vocabulary)
+        self.vocabulary = vocabulary
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
 
     def encode(self, text: str) -> list[int]:
         if any(token in text for token in self.special):
@@ -65,13 +71,29 @@ class ByteLevelEncoder:
         return self.plain(text)
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+
+
+def encode_batches(batches: Iterator[pa.Array], vocabulary: str, end_id: int) -> Iterator[pa.Array]:
+    """Ids of every text in order, in arrays of about ``IDS_TOGETHER`` ids however many texts come at once."""
+    encode = worker_memory(ByteLevelEncoder, vocabulary).encode
+    for texts in batches:
+        ids, held = [], 0
+        for text in texts:
+            ids.append(np.array([*encode(text.as_py()), end_id], np.int32))
+            held += len(ids[-1])
+            if held >= IDS_TOGETHER:
+                yield _id_lists(ids)
+                ids, held = [], 0
+        if ids:
+            yield _id_lists(ids)
+
+
 def _encoder(vocabulary: str, end_id: int):
     @arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = worker_memory(ByteLevelEncoder, vocabulary).encode
-        for texts in batches:
-            ids = [np.array([*encode(text.as_py()), end_id], np.int32) for text in texts]
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+        yield from encode_batches(batches, vocabulary, end_id)
 
     return encode_texts
 

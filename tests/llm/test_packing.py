@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from arenaflow.llm import packing
@@ -48,6 +49,16 @@ def test_pieces_cover_every_document_without_gaps(spark):
         assert sum(row.length for row in rows) <= 100
 
 
+def test_ids_are_handed_over_in_small_arrays(monkeypatch):
+    monkeypatch.setattr(packing, "IDS_TOGETHER", 50)
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = [f"made up text {i}" for i in range(200)]
+    arrays = list(packing.encode_batches(iter([pa.array(texts)]), open(path, encoding="utf-8").read(), end_id=0))
+    library = Tokenizer.from_file(path)
+    assert sum((ids.to_pylist() for ids in arrays), []) == [library.encode(text, add_special_tokens=False).ids + [0] for text in texts]
+    assert max(len(ids.flatten()) for ids in arrays) < 50 + 20
+
+
 def hard_lengths(sequences: int, capacity: int) -> np.ndarray:
     """Three pieces for each sequence that fill it exactly, longest first."""
     draw = np.random.default_rng(4)
