@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.functions.roster import hero_at, position_heroes, side_of
@@ -63,9 +63,12 @@ def attribute_events(log: DataFrame, battles: DataFrame, kind: str, replays_remo
     by :func:`event_rejects`.  With ``keep_unowned`` those of known battles
     are kept, with null ``side`` and ``actor_id``.
     """
-    owner = F.col(OWNER_POSITION[kind])
-    owned = ((log if replays_removed else drop_replays(log))
-             .join(battle_rosters(battles), "battle_id", "inner")
+    return with_owner(log if replays_removed else drop_replays(log), battles, F.col(OWNER_POSITION[kind]), keep_unowned)
+
+
+def with_owner(events: DataFrame, battles: DataFrame, owner: Column, keep_unowned: bool = False) -> DataFrame:
+    """Events with ``side`` and ``actor_id`` of the hero at position ``owner``, as :func:`attribute_events` gives them."""
+    owned = (events.join(battle_rosters(battles), "battle_id", "inner")
              .withColumn("actor_id", hero_at(F.col("heroes"), owner)))
     if not keep_unowned:
         owned = owned.where(F.col("actor_id").isNotNull())

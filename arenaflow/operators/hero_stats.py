@@ -20,8 +20,8 @@ DEAD_STATE = 4
 SKILL_SLOTS = tuple(range(11))
 
 
-def hero_window() -> Window:
-    return Window.partitionBy(*HERO_KEY).orderBy("frame", "seq")
+def hero_window(*apart: str) -> Window:
+    return Window.partitionBy(*HERO_KEY, *apart).orderBy("frame", "seq")
 
 
 def last_values(*columns: str) -> list[Column]:

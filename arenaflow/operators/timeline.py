@@ -140,9 +140,9 @@ def moves_total(amount: str) -> Column:
     return F.col(amount).isNotNull() & (F.col(amount) != 0)
 
 
-def with_running_total(events: DataFrame, amount: str, alias: str) -> DataFrame:
-    """Every event with the sum of ``amount`` over its hero's events so far."""
-    so_far = hero_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def with_running_total(events: DataFrame, amount: str, alias: str, apart: tuple[str, ...] = ()) -> DataFrame:
+    """Every event with the sum of ``amount`` over its hero's events so far; events that differ in ``apart`` do not add up."""
+    so_far = hero_window(*apart).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return events.withColumn(alias, exact_sum(F.col(amount), so_far))
 
 

@@ -32,12 +32,12 @@ def running_totals(events: DataFrame, battles: DataFrame) -> DataFrame:
 
     ``events`` must hold each ``(kind, battle_id, seq)`` once.
     """
-    parts = []
-    for kind, _, _ in HERO_TOTALS:
-        ev = events.where(F.col("kind") == kind).drop("kind")
-        owned = attr.attribute_events(ev, battles, kind, replays_removed=True)
-        parts.append(tl.running_total(owned, "amount", "accum").select(F.lit(kind).alias("kind"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    kind = F.col("kind")
+    # The logs go through one join and one window together, so that their rows are read and shuffled once.
+    owner = F.coalesce(*[F.when(kind == log, F.col(attr.OWNER_POSITION[log])) for log, _, _ in HERO_TOTALS])
+    owned = attr.with_owner(events.where(tl.moves_total("amount")), battles, owner)
+    return (tl.with_running_total(owned, "amount", "accum", apart=("kind",))
+            .select("kind", "battle_id", "seq", "side", "actor_id", "frame", "accum"))
 
 
 def stream_running_totals(logs: dict[str, DataFrame], battles: DataFrame, store: str, checkpoint: str,

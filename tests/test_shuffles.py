@@ -9,6 +9,7 @@ from arenaflow.operators import attribution as attr
 from arenaflow.operators import hero_stats as hs
 from arenaflow.operators import timeline as tl
 from arenaflow.operators import warehouse as wh
+from arenaflow.streaming import running_totals as rt
 
 FRAME = ("battle_id long, seq int, frame int, side int, actor_id long, state int, "
          + ", ".join(f"{c} {'string' if c.startswith('buff') else 'double'}" for c in tl.TRACKED_FIELDS))
@@ -90,3 +91,15 @@ def test_states_are_restored_with_one_shuffle_and_one_sort(spark):
     assert [(r.seq, r.hp, r.effect_ids) for r in states.orderBy("seq").collect()] == [(1, 9.0, [4]), (3, 7.0, [6])]
     assert shuffles(states) == 1
     assert states._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_running_totals_of_all_logs_take_one_shuffle_and_stay_apart(spark):
+    _, battles = inputs(spark)
+    # Made-up events of the one hero, at position 1, each delivered twice.
+    events = [(kind, 1, seq, seq, 1, 1, amount) for kind in ("damage_log", "take_damage_log", "heal_log", "energy_log")
+              for seq, amount in ((1, 2.0), (2, 0.0), (3, 5.0))]
+    rows = spark.createDataFrame(events * 2, "kind string, battle_id long, seq int, frame int, source_pos int, target_pos int, amount double")
+    found = rt.running_totals(attr.per_battle(rows, ["kind", "battle_id", "seq"]), F.broadcast(battles))
+    assert shuffles(found) == 1
+    assert sorted((r.kind, r.seq, r.accum) for r in found.collect()) == sorted(
+        (kind, seq, accum) for kind in ("damage_log", "take_damage_log", "heal_log", "energy_log") for seq, accum in ((1, 2.0), (3, 7.0)))
