@@ -21,7 +21,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -34,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 650_000
 REMEMBERED_LENGTH = 48
 
+# Characters outside Latin-1: one stands between the tokens of a vocabulary, one for an id that has no token.
+BETWEEN, UNKNOWN = "\u0100", "\u0101"
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Ranks by token bytes, from lines of base64 token and rank."""
@@ -144,26 +147,13 @@ def _encoder(vocabulary: bytes, pattern: str):
     return encode_texts
 
 
-def _decoder(vocabulary: bytes):
-    @arrow_udf("binary")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_of = {rank: token for token, rank in parse_ranks(vocabulary).items()}.__getitem__
-
-        for lists in batches:
-            text, ends, known = bytearray(), [0], []
-            for ids in lists:
-                known.append(ids.is_valid and not ids.values.null_count)
-                if known[-1]:
-                    try:
-                        text += b"".join(map(token_of, ids.values.to_numpy().tolist()))
-                    except KeyError:
-                        known[-1] = False
-                ends.append(len(text))
-            valid = np.packbits(known, bitorder="little")
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [pa.py_buffer(valid), pa.py_buffer(np.array(ends, np.int32)),
-                                                                  pa.py_buffer(text)])
-
-    return decode_ids
+def _token_texts(vocabulary: bytes) -> Column:
+    """Constant array of the tokens by rank, each byte as the Latin-1 character of that number."""
+    ranks = parse_ranks(vocabulary)
+    texts = [UNKNOWN] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        texts[rank] = token.decode("latin-1")
+    return F.split(F.lit(BETWEEN.join(texts)), BETWEEN)
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -179,5 +169,11 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
 
 
 def decode(df: DataFrame, vocabulary: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the bytes that each list of ids stands for."""
-    return df.withColumn(decoded, _decoder(vocabulary)(F.col(ids).cast("array<int>")))
+    """Add the bytes that each list of ids stands for.
+
+    Spark looks the tokens up itself, so no second Python worker runs beside the one that encodes.
+    """
+    tokens = _token_texts(vocabulary)
+    texts = F.transform(F.col(ids).cast("array<int>"), lambda rank: F.get(tokens, rank))
+    as_bytes = lambda text: F.when(~F.contains(text, F.lit(UNKNOWN)), F.encode(text, "ISO-8859-1"))
+    return df.withColumn(decoded, F.transform(F.array(F.array_join(texts, "", UNKNOWN)), as_bytes)[0])

@@ -46,6 +46,12 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
     assert [row.decoded for row in byte_bpe.decode(rows, vocabulary).collect()] == [None, None, b"", None]
 
 
+def test_decoding_needs_no_python_worker_of_its_own(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_memory_keeps_what_is_asked_for_again():
     memory = Memory(4)
     for key in "abcd":
